@@ -22,6 +22,7 @@ from hirescope.operators import cleaning, dashboards, measures, quality, reports
 from hirescope.operators.cleaning import posted_date_text
 from hirescope.plans.warehouse import Warehouse
 from hirescope.session import resolve_as_of
+from hirescope.sources import pages
 from hirescope.sources.tables import read_table
 
 
@@ -366,3 +367,24 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(_wh(spark, folder).relations())
+
+
+# Extraction from stored listing pages.
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "listing_pages")
+
+
+def extract_naukri_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards of the first board's pages."""
+    return pages.extract_naukri_cards(_pages(spark, folder))
+
+
+def extract_indeed_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards of the second board's pages."""
+    return pages.extract_indeed_cards(_pages(spark, folder))
+
+
+def union_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards of both boards as one raw batch, duplicates kept."""
+    return pages.union_sources(_pages(spark, folder))
