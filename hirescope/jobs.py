@@ -20,10 +20,14 @@ from hirescope.functions.skills import skills_with_fallback
 from hirescope.functions.text import clean_text as clean
 from hirescope.operators import cleaning, dashboards, measures, quality, reports
 from hirescope.operators.cleaning import posted_date_text
+from hirescope import schemas
+from hirescope.plans import ingest, nightly, publish
 from hirescope.plans.warehouse import Warehouse
-from hirescope.session import resolve_as_of
+from hirescope.session import new_run_folder, resolve_as_of
 from hirescope.sources import pages
+from hirescope.sources.snapshots import read_snapshot, write_snapshot
 from hirescope.sources.tables import read_table
+from hirescope.streaming import incremental
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -388,3 +392,78 @@ def extract_indeed_cards(spark: SparkSession, folder: str) -> DataFrame:
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Cards of both boards as one raw batch, duplicates kept."""
     return pages.union_sources(_pages(spark, folder))
+
+
+# Sinks, merges and end-to-end runs. Each run writes into a fresh folder
+# inside the cluster's shared work folder.
+
+def _run(spark: SparkSession, job: str) -> str:
+    return new_run_folder(spark, job)
+
+
+def json_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw batches saved as daily JSON snapshots and read back."""
+    path = f"{_run(spark, 'json_snapshot')}/raw"
+    write_snapshot(_raw(spark, folder), path)
+    return read_snapshot(spark, path, schemas.RAW_POSTING)
+
+
+def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging and seed tables created at the folder when absent; staging returned."""
+    return ingest.ensure_tables(spark, folder, suffix=".parquet")
+
+
+def upsert_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging after merging every raw batch, in day order, as a new version."""
+    as_of = resolve_as_of(spark)
+    table = ingest.staging_table(spark, f"{_run(spark, 'upsert_staging')}/staging_jobs",
+                                 read_table(spark, folder, "staging_jobs"))
+    return ingest.upsert(table, ingest.clean_batches(_raw(spark, folder), as_of))
+
+
+def seed_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill seed plus the warehouse's skills it lacks; seeded rows win."""
+    seed_path = f"{_run(spark, 'seed_if_absent')}/skill_seed"
+    read_table(spark, folder, "skill_seed").write.parquet(seed_path)
+    candidates = _wh(spark, folder).int_skills_exploded.select("skill_name", "skill_category").distinct()
+    return ingest.append_new_seed_rows(spark, seed_path, candidates, "skill_name")
+
+
+def extract_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards of all stored pages saved as the raw snapshot of each fetch day."""
+    return ingest.extract_postings(spark, _pages(spark, folder),
+                                   f"{_run(spark, 'extract_postings')}/raw")
+
+
+def ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pages extracted, cleaned and merged into staging by fetch day."""
+    run = _run(spark, "ingest_pages")
+    table = ingest.staging_table(spark, f"{run}/staging_jobs", read_table(spark, folder, "staging_jobs"))
+    return ingest.ingest_pages(spark, _pages(spark, folder), table, run, resolve_as_of(spark))
+
+
+def rebuild_staging_from_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rebuilt from nothing by replaying every raw snapshot in day order."""
+    table = ingest.staging_table(spark, f"{_run(spark, 'rebuild_staging')}/staging_jobs")
+    return ingest.rebuild_staging(spark, _raw(spark, folder), table, resolve_as_of(spark))
+
+
+def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The 11 warehouse tables rewritten from staging, with their row counts."""
+    return publish.publish_warehouse(_wh(spark, folder), f"{_run(spark, 'publish')}/warehouse")
+
+
+def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot, clean, upsert, publish and check; row counts per stage."""
+    run = _run(spark, "nightly")
+    table = ingest.staging_table(spark, f"{run}/staging_jobs", read_table(spark, folder, "staging_jobs"))
+    return nightly.nightly_run(spark, _raw(spark, folder), table, run, resolve_as_of(spark))
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily raw snapshots streamed into staging, each file processed once."""
+    run = _run(spark, "incremental_ingest")
+    write_snapshot(_raw(spark, folder), f"{run}/raw")
+    table = ingest.staging_table(spark, f"{run}/staging_jobs", read_table(spark, folder, "staging_jobs"))
+    return incremental.incremental_ingest(spark, f"{run}/raw", table, f"{run}/_stream",
+                                          resolve_as_of(spark))

@@ -1,0 +1,76 @@
+"""A table whose every rewrite is a new version, switched to after success.
+
+Parquet folders give no transactions and cannot be overwritten while being
+read, so a rewrite goes to a fresh folder and becomes current only when a
+row naming it is appended to the table's version log. A write that fails,
+or a run that dies before the log append, leaves an unlisted folder and the
+previous version stays current and readable. Readers resolve the current
+version from the log, a small JSON dataset read with Spark.
+
+One writer at a time is assumed; concurrent writers need an external lock
+or a table format with a transaction log.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType(), False),
+    T.StructField("folder", T.StringType(), False),
+    T.StructField("epoch", T.LongType(), True),
+    T.StructField("written_at", T.StringType(), False),
+])
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, base: str, schema: T.StructType,
+                 initial: DataFrame | None = None):
+        """``initial`` is the content before the first version (default: empty)."""
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.schema = schema
+        self.initial = initial
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.base}/_versions"
+
+    def log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def current_entry(self):
+        """The log row of the current version, or None before the first one."""
+        rows = self.log().orderBy(F.col("version").desc()).limit(1).collect()
+        return rows[0] if rows else None
+
+    def read(self) -> DataFrame:
+        entry = self.current_entry()
+        if entry is None:
+            if self.initial is not None:
+                return self.initial
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.base}/{entry.folder}")
+
+    def committed_epoch(self) -> int | None:
+        entry = self.current_entry()
+        return None if entry is None else entry.epoch
+
+    def write(self, df: DataFrame, epoch: int | None = None) -> DataFrame:
+        """Write ``df`` as the next version and make it current; return it read back."""
+        entry = self.current_entry()
+        version = 1 if entry is None else entry.version + 1
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
+        df.select(*self.schema.names).write.mode("errorifexists").parquet(f"{self.base}/{folder}")
+        row = (version, folder, epoch, dt.datetime.now().isoformat())
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        return self.spark.read.schema(self.schema).parquet(f"{self.base}/{folder}")
