@@ -21,15 +21,16 @@ def _patterns(dashes: str) -> tuple[str, str, str]:
     )
 
 
-def parse_experience(col: Column, dashes: str = HYPHEN) -> tuple[Column, Column]:
+def parse_experience(col: Column, dashes: str = HYPHEN, is_clean: bool = False) -> tuple[Column, Column]:
     """Return (min_years, max_years) columns for an experience text.
 
     The text is cleaned first. The first "a-b" range wins; else "a+" gives
     (a, a + 5); else the first number gives (a, a); else both are null.
     ``dashes`` lists the characters accepted as the range dash. Numbers that
-    do not fit a 32-bit integer give null.
+    do not fit a 32-bit integer give null. ``is_clean`` skips the cleaning of
+    an already cleaned text.
     """
-    text = clean_text(col)
+    text = col if is_clean else clean_text(col)
     range_pat, plus_pat, num_pat = _patterns(dashes)
 
     def as_int(pattern: str, group: int) -> Column:

@@ -32,18 +32,29 @@ def description_skill_pattern(vocabulary=rules.DESCRIPTION_SKILLS) -> str:
     return f"(?<!{WORD_CHAR})({alternation})(?!{WORD_CHAR})"
 
 
-def infer_skills(description: Column, vocabulary=rules.DESCRIPTION_SKILLS) -> Column:
-    """Vocabulary terms found as whole words in the cleaned, lower-cased description."""
-    text = F.lower(clean_text(description))
+def infer_skills(description: Column, vocabulary=rules.DESCRIPTION_SKILLS,
+                 is_clean: bool = False) -> Column:
+    """Vocabulary terms found as whole words in the cleaned, lower-cased description.
+
+    Pass ``is_clean=True`` when the description is already cleaned; cleaning
+    is idempotent, so this only saves the work.
+    """
+    text = F.lower(description if is_clean else clean_text(description))
     found = F.regexp_extract_all(text, F.lit(description_skill_pattern(vocabulary)), 1)
     return F.array_join(F.array_sort(F.array_distinct(found)), ", ")
 
 
 def skills_with_fallback(skills: Column, description: Column,
-                         vocabulary=rules.DESCRIPTION_SKILLS) -> Column:
+                         vocabulary=rules.DESCRIPTION_SKILLS, is_clean: bool = False) -> Column:
     """Normalised tags, or the description's vocabulary terms when there are none."""
     tags = normalize_skills(skills)
-    return F.when(tags != "", tags).otherwise(infer_skills(description, vocabulary))
+    return F.when(tags != "", tags).otherwise(infer_skills(description, vocabulary, is_clean))
+
+
+def skills_from_tags_or_text(tags: Column, clean_description: Column,
+                             vocabulary=rules.DESCRIPTION_SKILLS) -> Column:
+    """As ``skills_with_fallback`` for already normalised tags and a cleaned description."""
+    return F.when(tags != "", tags).otherwise(infer_skills(clean_description, vocabulary, True))
 
 
 def split_skill_list(col: Column) -> Column:

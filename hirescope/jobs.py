@@ -35,7 +35,7 @@ def _wh(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "raw_postings")
+    return read_table(spark, folder, "raw_postings", spread=True)
 
 
 def _as_of_day(spark: SparkSession) -> str:
@@ -376,7 +376,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 # Extraction from stored listing pages.
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "listing_pages")
+    return read_table(spark, folder, "listing_pages", spread=True)
 
 
 def extract_naukri_cards(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from hirescope.functions.city import normalize_city
 from hirescope.functions.experience import parse_experience
 from hirescope.functions.keys import job_hash
 from hirescope.functions.salary import clean_salary
-from hirescope.functions.skills import skills_with_fallback
+from hirescope.functions.skills import normalize_skills, skills_from_tags_or_text
 from hirescope.functions.text import clean_text
 from hirescope.schemas import CLEAN_POSTING
 
@@ -53,34 +53,36 @@ def transform_postings(raw: DataFrame, as_of_day: str, keep=()) -> DataFrame:
 
     ``as_of_day`` (yyyy-MM-dd) replaces a missing posting day. Columns named in
     ``keep`` (for example snapshot_date) are carried through after the clean
-    columns.
+    columns. Text is cleaned once in a first projection; the hash, skills and
+    experience are derived from the cleaned columns in a second one, which
+    the optimizer keeps separate because its inputs are not cheap to repeat.
     """
     kept = drop_broken(raw)
-    title = clean_text(F.col("job_title"))
-    company = clean_text(F.col("company_name"))
-    city = normalize_city(F.col("location"))
-    description = clean_text(F.col("job_description"))
-    experience = clean_text(F.col("experience_required"))
-    posted = posted_date_text(F.col("posted_date"), as_of_day)
-    low, high = parse_experience(experience)
-    out = kept.select(
+    cleaned = kept.select(
         F.coalesce(F.col("job_id"), F.lit("")).alias("job_id"),
-        job_hash(title, company, city, posted).alias("job_hash"),
-        title.alias("title"),
-        company.alias("company"),
-        city.alias("location"),
+        clean_text(F.col("job_title")).alias("title"),
+        clean_text(F.col("company_name")).alias("company"),
+        normalize_city(F.col("location")).alias("location"),
         clean_salary(F.col("salary")).alias("salary_raw"),
-        experience.alias("experience_raw"),
-        skills_with_fallback(F.col("skills"), description).alias("skills_raw"),
-        description.alias("description"),
+        clean_text(F.col("experience_required")).alias("experience_raw"),
+        normalize_skills(F.col("skills")).alias("_tags"),
+        clean_text(F.col("job_description")).alias("description"),
         F.coalesce(F.col("source"), F.lit(rules.UNKNOWN_SOURCE)).alias("source"),
-        posted.alias("posted_date"),
+        posted_date_text(F.col("posted_date"), as_of_day).alias("posted_date"),
         F.coalesce(F.col("scraped_at"), F.lit("")).alias("scraped_at"),
-        low.alias("min_experience"),
-        high.alias("max_experience"),
         *[F.col(c) for c in keep],
     )
-    return out
+    low, high = parse_experience(F.col("experience_raw"), is_clean=True)
+    return cleaned.select(
+        "job_id",
+        job_hash(F.col("title"), F.col("company"), F.col("location"), F.col("posted_date"))
+        .alias("job_hash"),
+        "title", "company", "location", "salary_raw", "experience_raw",
+        skills_from_tags_or_text(F.col("_tags"), F.col("description")).alias("skills_raw"),
+        "description", "source", "posted_date", "scraped_at",
+        low.alias("min_experience"), high.alias("max_experience"),
+        *[F.col(c) for c in keep],
+    )
 
 
 CLEAN_COLUMNS = tuple(f.name for f in CLEAN_POSTING.fields)

@@ -18,10 +18,31 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, with the explicit schema when one is known."""
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``, with the explicit schema when one is known.
+
+    ``spread`` is for tables feeding CPU-heavy per-row work (text cleaning,
+    HTML parsing): see ``spread_over_cores``.
+    """
     reader = spark.read
     schema = EXPLICIT_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    return spread_over_cores(df) if spread else df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's cores when the scan has fewer splits.
+
+    A parquet file is split by row groups, so a file written as one large row
+    group is read by a single task however many cores there are. When the
+    scan yields fewer partitions than the default parallelism, one cheap
+    shuffle spreads the rows so the per-row work that follows uses every
+    core. A large table already yields many more splits than cores and is
+    returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
