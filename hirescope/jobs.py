@@ -27,7 +27,6 @@ from hirescope.session import new_run_folder, resolve_as_of
 from hirescope.sources import pages
 from hirescope.sources.snapshots import read_snapshot, write_snapshot
 from hirescope.sources.tables import read_table
-from hirescope.streaming import incremental
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -421,14 +420,6 @@ def upsert_staging(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.upsert(table, ingest.clean_batches(_raw(spark, folder), as_of))
 
 
-def seed_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """Skill seed plus the warehouse's skills it lacks; seeded rows win."""
-    seed_path = f"{_run(spark, 'seed_if_absent')}/skill_seed"
-    read_table(spark, folder, "skill_seed").write.parquet(seed_path)
-    candidates = _wh(spark, folder).int_skills_exploded.select("skill_name", "skill_category").distinct()
-    return ingest.append_new_seed_rows(spark, seed_path, candidates, "skill_name")
-
-
 def extract_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Cards of all stored pages saved as the raw snapshot of each fetch day."""
     return ingest.extract_postings(spark, _pages(spark, folder),
@@ -458,12 +449,3 @@ def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, "nightly")
     table = ingest.staging_table(spark, f"{run}/staging_jobs", read_table(spark, folder, "staging_jobs"))
     return nightly.nightly_run(spark, _raw(spark, folder), table, run, resolve_as_of(spark))
-
-
-def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily raw snapshots streamed into staging, each file processed once."""
-    run = _run(spark, "incremental_ingest")
-    write_snapshot(_raw(spark, folder), f"{run}/raw")
-    table = ingest.staging_table(spark, f"{run}/staging_jobs", read_table(spark, folder, "staging_jobs"))
-    return incremental.incremental_ingest(spark, f"{run}/raw", table, f"{run}/_stream",
-                                          resolve_as_of(spark))
