@@ -18,7 +18,7 @@ from hirescope.functions.salary import clean_salary as salary_text
 from hirescope.functions.skills import normalize_skills as skills_of
 from hirescope.functions.skills import skills_with_fallback
 from hirescope.functions.text import clean_text as clean
-from hirescope.operators import cleaning, dashboards, measures, quality, reports
+from hirescope.operators import cleaning, dashboards, history, measures, quality, reports
 from hirescope.operators.cleaning import posted_date_text
 from hirescope import schemas
 from hirescope.plans import ingest, nightly, publish
@@ -33,6 +33,18 @@ def _wh(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse.from_folder(spark, folder)
 
 
+def _wh_shared(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse whose ``jobs`` is checkpointed first.
+
+    For jobs that read many models at once (checks, the overview): each model
+    would otherwise re-read staging and repeat the deduplication shuffle,
+    because the models prune different columns and so share no exchange.
+    """
+    wh = Warehouse.from_folder(spark, folder)
+    wh.materialize_jobs()
+    return wh
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_postings", spread=True)
 
@@ -101,6 +113,12 @@ def transform_postings(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.transform_postings(_raw(spark, folder), _as_of_day(spark))
 
 
+def posting_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each posting key stayed listed across the raw batches, and pay changes."""
+    clean = cleaning.transform_postings(_raw(spark, folder), _as_of_day(spark), keep=("snapshot_date",))
+    return history.posting_history(clean)
+
+
 # Staging and intermediate models.
 
 def stg_jobs(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +309,7 @@ def kpi_fastest_skill(spark: SparkSession, folder: str) -> DataFrame:
 # Dashboard datasets.
 
 def executive_overview(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _wh_shared(spark, folder)
     return dashboards.executive_overview(
         measures.kpi_total_jobs(wh.fact_jobs),
         reports.average_salary_all(wh.dim_salary),
@@ -356,20 +374,20 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _wh_shared(spark, folder)
     relations = wh.relations()
     return quality.check_unique(relations, quality.UNIQUE_CHECKS)
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _wh_shared(spark, folder)
     dims = {"company_key": wh.dim_company, "location_key": wh.dim_location,
             "date_key": wh.dim_date, "salary_key": wh.dim_salary}
     return quality.check_relationships(wh.fact_jobs, dims)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_report(_wh(spark, folder).relations())
+    return quality.quality_report(_wh_shared(spark, folder).relations())
 
 
 # Extraction from stored listing pages.

@@ -345,7 +345,8 @@ FROM (SELECT DISTINCT job_title, company_name, location, posted_date FROM raw_po
 """
 
 _tp_low, _tp_high = experience(clean("experience_required"))
-TRANSFORM_POSTINGS_SQL = f"""
+def _transform_sql(extra: str = "") -> str:
+    return f"""
 SELECT coalesce(job_id, '') AS job_id,
        {_hash(clean('job_title'), clean('company_name'), city('location'), _posted('posted_date'))} AS job_hash,
        {clean('job_title')} AS title, {clean('company_name')} AS company,
@@ -354,13 +355,29 @@ SELECT coalesce(job_id, '') AS job_id,
        {skills_fallback('skills', 'job_description')} AS skills_raw,
        {clean('job_description')} AS description, coalesce(source, 'Unknown') AS source,
        {_posted('posted_date')} AS posted_date, coalesce(scraped_at, '') AS scraped_at,
-       {_tp_low} AS min_experience, {_tp_high} AS max_experience
+       {_tp_low} AS min_experience, {_tp_high} AS max_experience{extra}
 FROM raw_postings
 WHERE job_title IS NOT NULL AND length(job_title) > 0
   AND company_name IS NOT NULL AND length(company_name) > 0
   AND location IS NOT NULL AND length(location) > 0
 """
 
+
+TRANSFORM_POSTINGS_SQL = _transform_sql()
+
+# Clean postings of every batch with their batch day, and the per-key history.
+CLEAN_BATCHES_SQL = _transform_sql(", snapshot_date")
+POSTING_HISTORY_SQL = f"""
+SELECT job_hash, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen,
+       CAST(date_diff('day', min(snapshot_date), max(snapshot_date)) + 1 AS INTEGER) AS days_listed,
+       count(DISTINCT snapshot_date) AS batches_seen, count(*) AS sightings,
+       count(DISTINCT salary_raw) AS salary_texts,
+       count(DISTINCT snapshot_date) > 1 AS reposted,
+       count(DISTINCT salary_raw) > 1 AS pay_changed
+FROM ({CLEAN_BATCHES_SQL}) AS clean
+GROUP BY job_hash
+"""
+
 STG_JOBS_SQL = warehouse("SELECT * FROM stg_jobs")
 STG_COMPANIES_SQL = """
 SELECT DISTINCT trim(company, ' ') AS company_name, 'Unknown' AS industry FROM staging_jobs
