@@ -5,8 +5,10 @@ None of these moves an unbounded group into one task:
 * ``dense_histogram_rank`` ranks rows by a count through a histogram of the
   count values. Counts that sum to N take at most sqrt(2N) distinct values,
   so the ordered window runs over a small table however skewed the groups.
-* ``exact_median`` works on a (group, value) histogram, pre-aggregated
-  map-side, so a hot group contributes one row per distinct value.
+* ``exact_median`` and ``median_positions`` work on a (group, value)
+  histogram, pre-aggregated map-side, so a hot group contributes one row
+  per distinct value; other statistics of the same values (sum, count,
+  extremes) are read off the same histogram, in the same pass.
 * ``calendar_growth`` compares each month with the calendar month before it
   through a join of monthly aggregates, never a window over postings.
 """
@@ -39,37 +41,49 @@ def rank_by_count(df: DataFrame, value_col: str, rank_col: str,
     return joined.select("_d.*", F.col(f"_h.{rank_col}"))
 
 
+def median_positions(hist: DataFrame, value_col: str, count_col: str,
+                     group_cols=()) -> DataFrame:
+    """Add running and total counts to a (group, value, count) histogram.
+
+    Rows with a null value count zero, so a group's positions run over its
+    non-null values only. Both windows share one partitioning by group.
+    """
+    keys = list(group_cols)
+    counted = F.when(F.col(value_col).isNotNull(), F.col(count_col)).otherwise(F.lit(0))
+    upto = (Window.partitionBy(*keys).orderBy(F.col(value_col).asc_nulls_first())
+            .rowsBetween(Window.unboundedPreceding, 0))
+    total = Window.partitionBy(*keys)
+    return (hist.withColumn("_cum", F.sum(counted).over(upto))
+            .withColumn("_tot", F.sum(counted).over(total)))
+
+
+def median_from_positions(value_col: str, count_col: str) -> Column:
+    """Aggregate over ``median_positions`` rows: mean of the two middle values.
+
+    Null when the group has no non-null value. For decimals the result is
+    an exact decimal, so callers can round it without float error.
+    """
+    value, n, cum, tot = F.col(value_col), F.col(count_col), F.col("_cum"), F.col("_tot")
+    first = cum - n + 1
+    lo = F.floor((tot + 1) / 2)
+    hi = F.floor(tot / 2) + 1
+    present = value.isNotNull()
+    lo_value = F.max(F.when(present & (first <= lo) & (cum >= lo), value))
+    hi_value = F.max(F.when(present & (first <= hi) & (cum >= hi), value))
+    return (lo_value + hi_value) / 2
+
+
 def exact_median(df: DataFrame, value_col: str, group_cols=(), out_col: str = "median") -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values).
 
     Null values are ignored; groups with no value are absent from the result.
-    The value must be numeric; for decimals the mean of the two middle values
-    is an exact decimal, so callers can round it without float error.
+    Works on the (group, value) histogram, pre-aggregated map-side.
     """
     keys = list(group_cols)
     hist = (df.filter(F.col(value_col).isNotNull())
             .groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_n")))
-    upto = (Window.partitionBy(*keys).orderBy(F.col(value_col))
-            .rowsBetween(Window.unboundedPreceding, 0))
-    total = Window.partitionBy(*keys)
-    hist = hist.select(*keys, value_col,
-                       F.sum("_n").over(upto).alias("_cum"),
-                       F.sum("_n").over(total).alias("_tot"),
-                       F.col("_n"))
-    # Positions (1-based) of the lower and upper middle values.
-    lo = F.floor((F.col("_tot") + 1) / 2)
-    hi = F.floor(F.col("_tot") / 2) + 1
-    first = F.col("_cum") - F.col("_n") + 1
-    covers_lo = (first <= lo) & (F.col("_cum") >= lo)
-    covers_hi = (first <= hi) & (F.col("_cum") >= hi)
-    picked = hist.filter(covers_lo | covers_hi).select(
-        *keys,
-        F.when(covers_lo, F.col(value_col)).alias("_lo"),
-        F.when(covers_hi, F.col(value_col)).alias("_hi"),
-    )
-    agg = picked.groupBy(*keys).agg(F.max("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
-    mid = (F.col("_lo") + F.col("_hi")) / 2
-    return agg.select(*keys, mid.alias(out_col))
+    return (median_positions(hist, value_col, "_n", keys).groupBy(*keys)
+            .agg(median_from_positions(value_col, "_n").alias(out_col)))
 
 
 def month_start(year: Column, month: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.numbers import fraction
 from hirescope.operators import measures, reports
-from hirescope.operators.analytics import exact_median
+from hirescope.operators.analytics import median_from_positions, median_positions
 
 
 def _disclosed_mean(col: str = "avg_salary"):
@@ -88,17 +88,23 @@ def category_growth_trend(skill_trends: DataFrame) -> DataFrame:
 
 
 def salary_by_role(star: DataFrame) -> DataFrame:
-    stats = star.groupBy("job_title").agg(
-        _disclosed_mean().alias("avg_salary"),
-        F.max(F.when(F.col("avg_salary") > 0, F.col("max_salary"))).cast("double")
-        .alias("highest_salary"))
-    disclosed = star.filter(F.col("avg_salary") > 0)
-    med = exact_median(disclosed, "avg_salary", ["job_title"], "median_salary")
-    joined = stats.join(med, on=[stats["job_title"].eqNullSafe(med["job_title"])], how="left")
-    return joined.select(stats["job_title"], "avg_salary",
-                         F.col("median_salary").cast("double").alias("median_salary"),
-                         "highest_salary").orderBy(F.col("avg_salary").desc_nulls_last(),
-                                                   stats["job_title"])
+    """Mean, median and highest disclosed pay per title, highest mean first.
+
+    Everything comes from one histogram of (title, disclosed midpoint) with
+    the count and the largest upper bound of each cell; undisclosed postings
+    form a null cell, so every title keeps its row.
+    """
+    disclosed = F.col("avg_salary") > 0
+    hist = star.groupBy("job_title", F.when(disclosed, F.col("avg_salary")).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.when(disclosed, F.col("max_salary"))).alias("_mx"))
+    counted = F.when(F.col("_v").isNotNull(), F.col("_n"))
+    out = median_positions(hist, "_v", "_n", ["job_title"]).groupBy("job_title").agg(
+        F.try_divide(F.sum(F.col("_v") * F.col("_n")).cast("double"),
+                     F.sum(counted).cast("double")).alias("avg_salary"),
+        median_from_positions("_v", "_n").cast("double").alias("median_salary"),
+        F.max("_mx").cast("double").alias("highest_salary"))
+    return out.orderBy(F.col("avg_salary").desc_nulls_last(), F.col("job_title"))
 
 
 def salary_by_city(star: DataFrame) -> DataFrame:

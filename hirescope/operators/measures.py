@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hirescope import rules
 from hirescope.functions.numbers import fraction
-from hirescope.operators.analytics import calendar_growth, exact_median
+from hirescope.operators.analytics import calendar_growth, median_from_positions, median_positions
 from hirescope.operators.reports import fastest_growing_skills
 
 
@@ -49,11 +49,11 @@ def kpi_skill_growth(skill_trends: DataFrame, by=(), calendar_start: str = rules
 
 
 def kpi_median_salary(salaries: DataFrame) -> DataFrame:
-    with_key = salaries.withColumn("_k", F.lit(0))
-    med = exact_median(with_key, "avg_salary", ["_k"], "median_salary")
-    base = salaries.agg(F.lit(0).alias("_k"))
-    return base.join(med, on="_k", how="left").select(
-        F.col("median_salary").cast("double").alias("median_salary"))
+    """Median midpoint over all distinct salary texts, zeros included; one row."""
+    hist = salaries.groupBy("avg_salary").agg(F.count(F.lit(1)).alias("_n"))
+    # The histogram holds one row per distinct midpoint, a small table.
+    return median_positions(hist, "avg_salary", "_n").agg(
+        median_from_positions("avg_salary", "_n").cast("double").alias("median_salary"))
 
 
 def kpi_highest_salary(salaries: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirescope import rules
 from hirescope.functions.numbers import percent, rounded_ratio
-from hirescope.operators.analytics import exact_median, rank_by_count
+from hirescope.operators.analytics import median_from_positions, median_positions, rank_by_count
 
 
 def _demand(skill_trends: DataFrame, keys) -> DataFrame:
@@ -66,19 +66,23 @@ def fastest_growing_skills(skill_trends: DataFrame, n: int = 10) -> DataFrame:
 
 
 def salary_benchmark(salaries: DataFrame) -> DataFrame:
-    """Mean, median, least and greatest disclosed pay over distinct salary texts."""
+    """Mean, median, least and greatest disclosed pay over distinct salary texts.
+
+    One histogram of disclosed midpoints, with each cell's count and
+    extremes, gives every statistic in a single pass; the result always has
+    one row.
+    """
     disclosed = salaries.filter(F.col("avg_salary") > 0)
-    stats = disclosed.agg(
-        rounded_ratio(F.sum("avg_salary"), F.count(F.lit(1))).alias("average_salary_inr"),
-        F.round(F.min("min_salary"), 2).cast("double").alias("minimum_salary_inr"),
-        F.round(F.max("max_salary"), 2).cast("double").alias("maximum_salary_inr"),
-        F.lit(0).alias("_k"))
-    median = exact_median(disclosed.withColumn("_k", F.lit(0)), "avg_salary", ["_k"], "_median")
-    joined = stats.join(median, on="_k", how="left")
-    return joined.select(
-        "average_salary_inr",
-        F.round(F.col("_median"), 2).cast("double").alias("median_salary_inr"),
-        "minimum_salary_inr", "maximum_salary_inr")
+    hist = disclosed.groupBy("avg_salary").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("min_salary").alias("_lo"),
+        F.max("max_salary").alias("_hi"))
+    # The histogram holds one row per distinct midpoint, a small table.
+    return median_positions(hist, "avg_salary", "_n").agg(
+        rounded_ratio(F.sum(F.col("avg_salary") * F.col("_n")), F.sum("_n"))
+        .alias("average_salary_inr"),
+        F.round(median_from_positions("avg_salary", "_n"), 2).cast("double").alias("median_salary_inr"),
+        F.round(F.min("_lo"), 2).cast("double").alias("minimum_salary_inr"),
+        F.round(F.max("_hi"), 2).cast("double").alias("maximum_salary_inr"))
 
 
 def city_ranking(location_trends: DataFrame) -> DataFrame:
