@@ -34,7 +34,7 @@ def _wh(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def _wh_shared(spark: SparkSession, folder: str) -> Warehouse:
-    """A warehouse whose ``jobs`` is checkpointed first.
+    """A warehouse whose ``jobs`` is written once as a table first.
 
     For jobs that read many models at once (checks, the overview): each model
     would otherwise re-read staging and repeat the deduplication shuffle,
@@ -194,7 +194,8 @@ def experience_brackets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_experience_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).mart_experience_trends
+    # The rank reads the grouped table twice (values and their histogram).
+    return _wh_shared(spark, folder).mart_experience_trends
 
 
 # Reports.
@@ -220,7 +221,8 @@ def salary_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.city_ranking(_wh(spark, folder).mart_location_trends)
+    # The rank reads the city totals twice (values and their histogram).
+    return reports.city_ranking(_wh_shared(spark, folder).mart_location_trends)
 
 
 def company_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,11 +238,11 @@ def remote_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def experience_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.experience_distribution(_wh(spark, folder).mart_experience_trends)
+    return reports.experience_distribution(_wh(spark, folder).experience_groups)
 
 
 def entry_level_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.entry_level_share(_wh(spark, folder).mart_experience_trends)
+    return reports.entry_level_share(_wh(spark, folder).experience_groups)
 
 
 def city_remote_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,7 +289,7 @@ def kpi_highest_salary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_entry_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.kpi_entry_ratio(_wh(spark, folder).mart_experience_trends)
+    return measures.kpi_entry_ratio(_wh(spark, folder).experience_groups)
 
 
 def kpi_top_company(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +316,7 @@ def executive_overview(spark: SparkSession, folder: str) -> DataFrame:
         measures.kpi_total_jobs(wh.fact_jobs),
         reports.average_salary_all(wh.dim_salary),
         measures.kpi_remote_ratio(wh.star),
-        measures.kpi_entry_ratio(wh.mart_experience_trends),
+        measures.kpi_entry_ratio(wh.experience_groups),
         measures.kpi_top_company(wh.mart_company_hiring),
         measures.kpi_top_skill(wh.mart_skill_trends),
         measures.kpi_top_city(wh.mart_location_trends),

@@ -10,7 +10,7 @@ None of these moves an unbounded group into one task:
   per distinct value; other statistics of the same values (sum, count,
   extremes) are read off the same histogram, in the same pass.
 * ``calendar_growth`` compares each month with the calendar month before it
-  through a join of monthly aggregates, never a window over postings.
+  through one aggregation of the monthly table, never a window over postings.
 """
 
 from __future__ import annotations
@@ -100,10 +100,18 @@ def calendar_growth(monthly: DataFrame, value_col: str, prev_col: str,
     ratio is 0 when the previous month is 0.
     """
     keys = list(group_cols)
-    cur = monthly.select(*keys, month_start(F.col("year"), F.col("month")).alias("_m"),
-                         F.col(value_col).alias("_v"))
-    prev = cur.select(*keys, F.add_months(F.col("_m"), 1).alias("_m"), F.col("_v").alias("_p"))
-    both = cur.join(prev, on=keys + ["_m"], how="full_outer")
+    start = month_start(F.col("year"), F.col("month"))
+    # Each month's value is emitted twice: as its own value and as the
+    # previous value of the next month. One aggregation on (group, month)
+    # then lines every month up with the month before it, which is a full
+    # outer self-join of the monthly table done in a single pass.
+    both_roles = F.explode(F.array(
+        F.struct(start.alias("_m"), F.col(value_col).cast("bigint").alias("_v"),
+                 F.lit(None).cast("bigint").alias("_p")),
+        F.struct(F.add_months(start, 1).alias("_m"), F.lit(None).cast("bigint").alias("_v"),
+                 F.col(value_col).cast("bigint").alias("_p"))))
+    emitted = monthly.select(*keys, both_roles.alias("_r")).select(*keys, "_r.*")
+    both = emitted.groupBy(*keys, "_m").agg(F.max("_v").alias("_v"), F.max("_p").alias("_p"))
     # Months per group are few, so this window runs over a small table.
     last_active = F.max(F.when(F.col("_v").isNotNull(), F.col("_m"))).over(Window.partitionBy(*keys))
     bounded = both.withColumn("_last", last_active).filter(F.col("_m") <= F.col("_last"))

@@ -83,13 +83,22 @@ MART_EXPERIENCE_GROUP = (
 )
 
 
-def mart_experience_trends(brackets: DataFrame) -> DataFrame:
-    """Grouped experience demand with a demand rank inside each bracket."""
+def experience_groups(brackets: DataFrame) -> DataFrame:
+    """Grouped experience demand with the group's mean salary, bracketed rows only."""
     specified = brackets.filter(F.col("experience_bracket") != rules.UNSPECIFIED_BRACKET[0])
     groups = specified.groupBy(*MART_EXPERIENCE_GROUP).agg(
         F.count(F.lit(1)).alias("posting_count"))
     # avg_salary is a grouping column, so the group's mean salary is that value.
-    groups = groups.withColumn("avg_salary_for_bracket", F.col("avg_salary").cast("double"))
+    return groups.withColumn("avg_salary_for_bracket", F.col("avg_salary").cast("double"))
+
+
+def mart_experience_trends(brackets: DataFrame) -> DataFrame:
+    """Grouped experience demand with a demand rank inside each bracket."""
+    return rank_experience_groups(experience_groups(brackets))
+
+
+def rank_experience_groups(groups: DataFrame) -> DataFrame:
+    """Add each group's demand rank inside its bracket (ties share a rank)."""
     ranked = rank_by_count(groups, "posting_count", "bracket_demand_rank", ["experience_bracket"])
     return ranked.select(*MART_EXPERIENCE_GROUP, "posting_count", "avg_salary_for_bracket",
                          "bracket_demand_rank")

@@ -18,7 +18,7 @@ WRITE_THREADS = 4
 def publish_warehouse(wh: Warehouse, out_folder: str) -> DataFrame:
     """Rewrite the 11 warehouse tables under ``out_folder``; return their row counts.
 
-    ``jobs`` is checkpointed once so the eleven writes share it instead of
+    ``jobs`` is written once so the eleven writes share it instead of
     each re-reading and re-deduplicating staging. The six views are
     registered as temporary views of the session.
     """

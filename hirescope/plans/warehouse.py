@@ -7,8 +7,9 @@ another unless it depends on it, and Catalyst prunes every unused column
 back to the staging scan.
 
 ``jobs`` is the single posting-level table every mart reads. For a full
-build (``materialize_jobs``) it is checkpointed once into the shared
-folder, which cuts lineage and survives the loss of executors.
+build, or any job that reads it more than once (``materialize_jobs``), it is
+written once as a parquet table in the shared folder, which cuts lineage,
+survives the loss of executors and lets each reader prune columns.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope import rules
 from hirescope.operators import marts, models, star
-from hirescope.session import resolve_as_of, shared_folder
+from hirescope.session import new_run_folder, resolve_as_of
 from hirescope.sources.tables import read_table
 
 
@@ -41,9 +42,15 @@ class Warehouse:
         return cls(spark, read_table(spark, folder, "staging_jobs"), resolve_as_of(spark, as_of))
 
     def materialize_jobs(self) -> DataFrame:
-        """Checkpoint ``jobs`` into the shared folder and use it from then on."""
-        shared_folder(self.spark)
-        self._jobs_override = self.jobs.checkpoint(eager=True)
+        """Write ``jobs`` once as a parquet table in the shared folder and use it from then on.
+
+        Every model read after this scans the written table, with its own
+        columns pruned, instead of re-reading staging and repeating the
+        deduplication shuffle.
+        """
+        path = f"{new_run_folder(self.spark, 'jobs')}/int_deduplicate_jobs"
+        self.jobs.write.parquet(path)
+        self._jobs_override = self.spark.read.schema(self.jobs.schema).parquet(path)
         self.__dict__.pop("jobs", None)
         self.__dict__["jobs"] = self._jobs_override
         return self._jobs_override
@@ -131,9 +138,14 @@ class Warehouse:
     def experience_brackets(self) -> DataFrame:
         return marts.experience_brackets(self.jobs)
 
+    @cached_property
+    def experience_groups(self) -> DataFrame:
+        """The experience mart without its rank column, for totals and shares."""
+        return marts.experience_groups(self.experience_brackets)
+
     @cached_property
     def mart_experience_trends(self) -> DataFrame:
-        return marts.mart_experience_trends(self.experience_brackets)
+        return marts.rank_experience_groups(self.experience_groups)
 
     PUBLISHED_TABLES = (
         "dim_company", "dim_location", "dim_skill", "dim_date", "dim_salary", "fact_jobs",
