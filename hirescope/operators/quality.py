@@ -1,9 +1,10 @@
 """Declarative data-quality checks over the warehouse.
 
 Each check returns failing rows or a failure count; the report evaluates all
-declared checks. Not-null checks over one relation share one aggregation,
-unique checks are a partial aggregation per key, and relationship checks are
-anti joins, so no check pulls a relation to the driver.
+declared checks. All not-null checks share one aggregation over the union of
+their relations, all unique checks another, and relationship checks are anti
+joins counted together, so the report is a handful of shuffles and no check
+pulls a relation to the driver.
 """
 
 from __future__ import annotations
@@ -30,14 +31,30 @@ def duplicate_values(df: DataFrame, column: str) -> DataFrame:
             .select(F.col(column).cast("string").alias("value"), "n"))
 
 
-def check_unique(relations: dict[str, DataFrame], checks) -> DataFrame:
-    """Repeated values for each (relation, column) pair in ``checks``."""
-    parts = [duplicate_values(relations[rel], col)
-             .select(F.lit(rel).alias("relation"), F.lit(col).alias("column_name"), "value", "n")
+def checked_values(relations: dict[str, DataFrame], checks) -> DataFrame:
+    """(relation, column_name, value) for every non-null value of every checked column.
+
+    Values are compared as text; every checked key is a string or an integer,
+    whose text form is one-to-one.
+    """
+    parts = [relations[rel].filter(F.col(col).isNotNull())
+             .select(F.lit(rel).alias("relation"), F.lit(col).alias("column_name"),
+                     F.col(col).cast("string").alias("value"))
              for rel, col in checks]
     return reduce(DataFrame.unionByName, parts)
 
 
+def check_unique(relations: dict[str, DataFrame], checks) -> DataFrame:
+    """Repeated values for each (relation, column) pair in ``checks``.
+
+    All checked columns go through one aggregation, partial on the map side,
+    so the whole check is a single shuffle however many pairs are declared.
+    """
+    return (checked_values(relations, checks)
+            .groupBy("relation", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") > 1))
+
+
 def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
             key: str = "job_key") -> DataFrame:
     """Child rows whose non-null foreign key matches no parent key."""
@@ -58,29 +75,13 @@ def check_relationships(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     return reduce(DataFrame.unionByName, parts)
 
 
-def not_null_counts(relation: str, df: DataFrame, columns) -> DataFrame:
-    """One row per column with the number of nulls, from one aggregation."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(columns)])
-    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                           F.col(f"_{i}").alias("failures"))
-                                  for i, c in enumerate(columns)]))
-    return counts.select(stacked.alias("s")).select(
-        F.lit(relation).alias("relation"), "s.column_name",
-        F.lit("not_null").alias("check_name"), F.col("s.failures").cast("bigint").alias("failures"))
-
-
-def unique_failures(relation: str, df: DataFrame, column: str) -> DataFrame:
-    dup = duplicate_values(df, column)
-    return dup.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit(relation).alias("relation"), F.lit(column).alias("column_name"),
-        F.lit("unique").alias("check_name"), "failures")
-
-
-def relationship_failures(relation: str, fact: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    missing = orphans(fact, parent, column, column)
-    return missing.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit(relation).alias("relation"), F.lit(column).alias("column_name"),
-        F.lit("relationships").alias("check_name"), "failures")
+def null_flags(relation: str, df: DataFrame, columns) -> DataFrame:
+    """(relation, column_name, is_null) per row and checked column."""
+    flags = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                         F.col(c).isNull().cast("int").alias("is_null"))
+                                for c in columns]))
+    return df.select(F.lit(relation).alias("relation"), flags.alias("s")).select(
+        "relation", "s.column_name", "s.is_null")
 
 
 # The seeded calendar is checked as a source table and again as the date
@@ -126,14 +127,39 @@ RELATIONSHIP_CHECKS = (
 )
 
 
+def declared_checks(spark) -> DataFrame:
+    """The declared checks as rows (relation, column_name, check_name)."""
+    rows = [(rel, col, "not_null") for rel, cols in NOT_NULL_CHECKS for col in cols]
+    rows += [(rel, col, "unique") for rel, col in UNIQUE_CHECKS]
+    rows += [("fact_jobs", col, "relationships") for col, _ in RELATIONSHIP_CHECKS]
+    return spark.createDataFrame(rows, "relation string, column_name string, check_name string")
+
+
 def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
     """Failures of every declared check: not_null, unique and relationships.
 
     ``relations`` maps relation names (staging_jobs, the staging and
-    intermediate models, dimensions, fact and marts) to DataFrames.
+    intermediate models, dimensions, fact and marts) to DataFrames. Each kind
+    of check is one aggregation over the union of all its relations, so the
+    report costs a handful of shuffles whatever the number of checks; every
+    declared check gets a row, passing ones with 0.
     """
-    parts = [not_null_counts(rel, relations[rel], cols) for rel, cols in NOT_NULL_CHECKS]
-    parts += [unique_failures(rel, relations[rel], col) for rel, col in UNIQUE_CHECKS]
-    parts += [relationship_failures("fact_jobs", relations["fact_jobs"], col, relations[dim])
-              for col, dim in RELATIONSHIP_CHECKS]
-    return reduce(DataFrame.unionByName, parts)
+    nulls = reduce(DataFrame.unionByName,
+                   [null_flags(rel, relations[rel], cols) for rel, cols in NOT_NULL_CHECKS])
+    not_null = nulls.groupBy("relation", "column_name").agg(
+        F.sum("is_null").cast("bigint").alias("failures")).withColumn("check_name", F.lit("not_null"))
+    unique = check_unique(relations, UNIQUE_CHECKS).groupBy("relation", "column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("failures")).withColumn("check_name", F.lit("unique"))
+    fact = relations["fact_jobs"]
+    missing = reduce(DataFrame.unionByName,
+                     [orphans(fact, relations[dim], col, col).select("column_name")
+                      for col, dim in RELATIONSHIP_CHECKS])
+    related = missing.groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+        F.lit("fact_jobs").alias("relation"), "column_name", F.lit("relationships").alias("check_name"),
+        "failures")
+    found = not_null.unionByName(unique).unionByName(related)
+    keys = ["relation", "column_name", "check_name"]
+    # Both sides hold at most one row per declared check.
+    report = declared_checks(fact.sparkSession).join(found, on=keys, how="left")
+    return report.select(*keys, F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"))
