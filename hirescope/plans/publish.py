@@ -12,7 +12,7 @@ from hirescope.operators.quality import quality_report
 from hirescope.plans.warehouse import Warehouse
 
 # Independent table writes are submitted as concurrent Spark jobs.
-WRITE_THREADS = 4
+WRITE_THREADS = 8
 
 
 def publish_warehouse(wh: Warehouse, out_folder: str) -> DataFrame:
