@@ -18,6 +18,7 @@ from hirescope.functions.salary import clean_salary as salary_text
 from hirescope.functions.skills import normalize_skills as skills_of
 from hirescope.functions.skills import skills_with_fallback
 from hirescope.functions.text import clean_text as clean
+from hirescope.operators import batch_quality as batches
 from hirescope.operators import cleaning, dashboards, history, measures, quality, reports
 from hirescope.operators.cleaning import posted_date_text
 from hirescope import schemas
@@ -119,6 +120,11 @@ def posting_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.posting_history(clean)
 
 
+def batch_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw batch day: cards, broken, repeated and late cards, unreadable times and days, postings."""
+    return batches.batch_quality(_raw(spark, folder), _as_of_day(spark))
+
+
 # Staging and intermediate models.
 
 def stg_jobs(spark: SparkSession, folder: str) -> DataFrame:

@@ -378,6 +378,43 @@ FROM ({CLEAN_BATCHES_SQL}) AS clean
 GROUP BY job_hash
 """
 
+
+# Daily batch quality: exact repeats are counted over whole cards.
+_TS_T = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+_TS_SPACE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_SCRAPED = (f"(CASE WHEN regexp_full_match(scraped_at, '{_TS_T}') "
+            f"OR regexp_full_match(scraped_at, '{_TS_SPACE}') "
+            f"THEN try_cast(replace(scraped_at, 'T', ' ') AS TIMESTAMP) END)")
+_KEPT = ("(job_title IS NOT NULL AND length(job_title) > 0 AND company_name IS NOT NULL "
+         "AND length(company_name) > 0 AND location IS NOT NULL AND length(location) > 0)")
+BATCH_QUALITY_SQL = f"""
+WITH cards AS (
+  SELECT snapshot_date, {RAW_COLUMNS.replace(', snapshot_date', '')},
+         NOT {_KEPT} AS broken,
+         CAST({_SCRAPED} AS DATE) < snapshot_date AS late,
+         {_SCRAPED} IS NULL AS bad_scraped,
+         posted_date IS NOT NULL AND posted_date <> ''
+           AND (NOT regexp_full_match(posted_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                OR try_cast(posted_date AS DATE) IS NULL) AS bad_posted,
+         CASE WHEN {_KEPT} THEN {_hash(clean('job_title'), clean('company_name'), city('location'), _posted('posted_date'))} END AS job_key
+  FROM raw_postings
+),
+distinct_cards AS (
+  SELECT snapshot_date, count(*) AS n
+  FROM (SELECT DISTINCT {RAW_COLUMNS} FROM raw_postings) AS d
+  GROUP BY snapshot_date
+)
+SELECT c.snapshot_date, count(*) AS raw_rows,
+       count(*) FILTER (WHERE broken) AS broken_rows,
+       count(*) - any_value(d.n) AS repeated_rows,
+       count(*) FILTER (WHERE late) AS late_rows,
+       count(*) FILTER (WHERE bad_scraped) AS unparsed_scraped_at,
+       count(*) FILTER (WHERE bad_posted) AS unparsed_posted_date,
+       count(DISTINCT job_key) AS postings
+FROM cards c JOIN distinct_cards d ON c.snapshot_date IS NOT DISTINCT FROM d.snapshot_date
+GROUP BY c.snapshot_date
+"""
+
 STG_JOBS_SQL = warehouse("SELECT * FROM stg_jobs")
 STG_COMPANIES_SQL = """
 SELECT DISTINCT trim(company, ' ') AS company_name, 'Unknown' AS industry FROM staging_jobs
