@@ -37,7 +37,11 @@ def rank_by_count(df: DataFrame, value_col: str, rank_col: str,
                        .cast("bigint").alias(rank_col))
     on = reduce(lambda a, b: a & b, [F.col(f"_d.{c}").eqNullSafe(F.col(f"_h.{c}"))
                                      for c in keys + [value_col]])
-    joined = df.alias("_d").join(hist.alias("_h"), on, "inner")
+    # The histogram is broadcast: counts summing to N take at most sqrt(2N)
+    # distinct values per partition, so its size is bounded. A shuffle join
+    # would instead send every row with the most common count (typically 1)
+    # to one task.
+    joined = df.alias("_d").join(F.broadcast(hist.alias("_h")), on, "inner")
     return joined.select("_d.*", F.col(f"_h.{rank_col}"))
 
 

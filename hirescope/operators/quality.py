@@ -65,6 +65,20 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str
                           F.col(child_key).cast("string").alias("key_value"))
 
 
+def orphan_key_counts(child: DataFrame, parent: DataFrame, child_key: str,
+                      parent_key: str) -> DataFrame:
+    """(column_name, n) per distinct non-null child key missing from the parent.
+
+    Child rows are counted per key first (partially, map-side), so a key held
+    by a third of all rows is one row by the time it reaches the join.
+    """
+    counts = (child.filter(F.col(child_key).isNotNull()).groupBy(child_key)
+              .agg(F.count(F.lit(1)).alias("n")))
+    parents = parent.select(F.col(parent_key).alias("_pk")).filter(F.col("_pk").isNotNull())
+    missing = counts.join(parents, counts[child_key] == parents["_pk"], "left_anti")
+    return missing.select(F.lit(child_key).alias("column_name"), "n")
+
+
 def check_relationships(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Orphan fact keys for each of the four dimension relationships.
 
@@ -152,10 +166,10 @@ def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("failures")).withColumn("check_name", F.lit("unique"))
     fact = relations["fact_jobs"]
     missing = reduce(DataFrame.unionByName,
-                     [orphans(fact, relations[dim], col, col).select("column_name")
+                     [orphan_key_counts(fact, relations[dim], col, col)
                       for col, dim in RELATIONSHIP_CHECKS])
     related = missing.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+        F.sum("n").cast("bigint").alias("failures")).select(
         F.lit("fact_jobs").alias("relation"), "column_name", F.lit("relationships").alias("check_name"),
         "failures")
     found = not_null.unionByName(unique).unionByName(related)
