@@ -57,12 +57,19 @@ def check_unique(relations: dict[str, DataFrame], checks) -> DataFrame:
 
 def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
             key: str = "job_key") -> DataFrame:
-    """Child rows whose non-null foreign key matches no parent key."""
-    present = child.filter(F.col(child_key).isNotNull())
+    """Child rows whose non-null foreign key matches no parent key.
+
+    The missing keys are found among the distinct child keys (collapsed
+    map-side, so a key held by a third of all rows is one row), and child
+    rows are then kept by a semi join against that set of missing keys,
+    which is small enough for adaptive execution to broadcast.
+    """
+    keys = child.filter(F.col(child_key).isNotNull()).select(child_key).distinct()
     parents = parent.select(F.col(parent_key).alias("_pk")).filter(F.col("_pk").isNotNull())
-    missing = present.join(parents, present[child_key] == parents["_pk"], "left_anti")
-    return missing.select(F.col(key), F.lit(child_key).alias("column_name"),
-                          F.col(child_key).cast("string").alias("key_value"))
+    missing = keys.join(parents, keys[child_key] == parents["_pk"], "left_anti")
+    rows = child.join(missing, on=child_key, how="left_semi")
+    return rows.select(F.col(key), F.lit(child_key).alias("column_name"),
+                       F.col(child_key).cast("string").alias("key_value"))
 
 
 def orphan_key_counts(child: DataFrame, parent: DataFrame, child_key: str,
