@@ -10,41 +10,46 @@ from pyspark.sql import functions as F
 
 from hirescope.operators.quality import quality_report
 from hirescope.plans.warehouse import Warehouse
+from hirescope.sources.versioned import VersionedTable
 
 # Independent table writes are submitted as concurrent Spark jobs.
 WRITE_THREADS = 8
 
 
+def published_table(wh: Warehouse, out_folder: str, name: str) -> VersionedTable:
+    """The published table ``name`` under ``out_folder``, read at its current version."""
+    return VersionedTable(wh.spark, f"{out_folder}/{name}", wh.relation(name).schema)
+
+
 def publish_warehouse(wh: Warehouse, out_folder: str) -> DataFrame:
     """Rewrite the 11 warehouse tables under ``out_folder``; return their row counts.
 
     ``jobs`` is written once so the eleven writes share it instead of
-    each re-reading and re-deduplicating staging. The six views are
-    registered as temporary views of the session.
+    each re-reading and re-deduplicating staging. Each table is a versioned
+    table: the rewrite goes to a new folder and becomes current only once it
+    is complete, so readers of ``out_folder`` never see a half-written table.
+    The six views are registered as temporary views of the session.
     """
     spark = wh.spark
     wh.materialize_jobs()
     for view in Warehouse.VIEWS:
         wh.relation(view).createOrReplaceTempView(view)
 
-    def write(name: str) -> str:
-        path = f"{out_folder}/{name}"
-        wh.relation(name).write.mode("overwrite").parquet(path)
-        return path
+    def write(name: str) -> DataFrame:
+        return published_table(wh, out_folder, name).write(wh.relation(name))
 
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        paths = dict(zip(Warehouse.PUBLISHED_TABLES, pool.map(write, Warehouse.PUBLISHED_TABLES)))
-    counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(n).alias("table_name"), "row_count") for n, p in paths.items()]
+        written = dict(zip(Warehouse.PUBLISHED_TABLES, pool.map(write, Warehouse.PUBLISHED_TABLES)))
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(n).alias("table_name"), "row_count") for n, df in written.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
 def published_relations(wh: Warehouse, out_folder: str) -> dict[str, DataFrame]:
     """Relations for the checks: published tables read back, views from the build."""
-    spark = wh.spark
     rel = wh.relations()
     for name in Warehouse.PUBLISHED_TABLES:
-        rel[name] = spark.read.parquet(f"{out_folder}/{name}")
+        rel[name] = published_table(wh, out_folder, name).read()
     return rel
 
 

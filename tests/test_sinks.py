@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hirescope import schemas
 from hirescope.plans import ingest
-from hirescope.plans.publish import publish_warehouse
+from hirescope.plans.publish import publish_warehouse, published_table
 from hirescope.plans.warehouse import Warehouse
 from hirescope.session import shared_folder
 from hirescope.sources.snapshots import read_snapshot, write_snapshot
@@ -94,9 +94,12 @@ def test_publish_rewrites_identical_tables(spark, sf0001):
     counts = {r.table_name: r.row_count for r in publish_warehouse(wh, out).collect()}
     assert set(counts) == set(Warehouse.PUBLISHED_TABLES)
     assert counts["fact_jobs"] == read_table(spark, sf0001, "staging_jobs").count()
-    first = bag(spark.read.parquet(f"{out}/mart_skill_trends"))
+    mart = published_table(wh, out, "mart_skill_trends")
+    first = bag(mart.read())
     publish_warehouse(Warehouse.from_folder(spark, sf0001, AS_OF), out)
-    assert bag(spark.read.parquet(f"{out}/mart_skill_trends")) == first
+    # The rerun is a new version, identical to the first.
+    assert mart.current_entry().version == 2
+    assert bag(mart.read()) == first
 
 
 def test_ensure_tables_creates_only_missing(spark, sf0001):
