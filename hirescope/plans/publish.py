@@ -54,7 +54,24 @@ def published_relations(wh: Warehouse, out_folder: str) -> dict[str, DataFrame]:
 
 
 def check_published(wh: Warehouse, out_folder: str, report_path: str) -> DataFrame:
-    """Run every declared check over a published build and save the report."""
+    """Run every declared check over a published build and save the report.
+
+    Beside the report, ``<report_path>_status`` holds one JSON row with the
+    number of checks, the number that failed and the run's status, 'failed'
+    when any check has failures and 'passed' otherwise.
+    """
     report = quality_report(published_relations(wh, out_folder))
     report.write.mode("overwrite").parquet(report_path)
-    return wh.spark.read.parquet(report_path)
+    saved = wh.spark.read.parquet(report_path)
+    failed = F.count_if(F.col("failures") > 0)
+    status = saved.agg(F.count(F.lit(1)).alias("checks"), failed.alias("failed_checks")).select(
+        "checks", "failed_checks",
+        F.when(F.col("failed_checks") > 0, "failed").otherwise("passed").alias("status"))
+    status.coalesce(1).write.mode("overwrite").json(f"{report_path}_status")
+    return saved
+
+
+def run_status(spark, report_path: str) -> DataFrame:
+    """The status row written by ``check_published`` for a report."""
+    return spark.read.schema("checks bigint, failed_checks bigint, status string").json(
+        f"{report_path}_status")
