@@ -35,10 +35,15 @@ def clean_batches(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     return transform_postings(raw, as_of.date().isoformat(), keep=(DAY_COLUMN,))
 
 
-def upsert(table: VersionedTable, clean: DataFrame, epoch: int | None = None) -> DataFrame:
-    """Merge clean daily batches (in day order) into the table as a new version."""
+def upsert(table: VersionedTable, clean: DataFrame, epoch: int | None = None,
+           days=None) -> DataFrame:
+    """Merge clean daily batches (in day order) into the table as a new version.
+
+    ``days`` are recorded as applied with the new version (see
+    ``VersionedTable.write``).
+    """
     merged = merge_into_staging(table.read(), clean, DAY_COLUMN)
-    return table.write(merged, epoch)
+    return table.write(merged, epoch, days)
 
 
 def extract_postings(spark: SparkSession, pages: DataFrame, raw_snapshot_path: str) -> DataFrame:

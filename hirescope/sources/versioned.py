@@ -26,6 +26,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("folder", T.StringType(), False),
     T.StructField("epoch", T.LongType(), True),
     T.StructField("written_at", T.StringType(), False),
+    # Input days a version applied, for writers that apply each day once.
+    T.StructField("days", T.ArrayType(T.DateType()), True),
 ])
 
 
@@ -65,12 +67,21 @@ class VersionedTable:
         entry = self.current_entry()
         return None if entry is None else entry.epoch
 
-    def write(self, df: DataFrame, epoch: int | None = None) -> DataFrame:
-        """Write ``df`` as the next version and make it current; return it read back."""
+    def applied_days(self) -> DataFrame:
+        """One row (day) per input day recorded by any committed version."""
+        return (self.log().select(F.explode("days").alias("day")).distinct())
+
+    def write(self, df: DataFrame, epoch: int | None = None, days=None) -> DataFrame:
+        """Write ``df`` as the next version and make it current; return it read back.
+
+        ``days`` (dates) are recorded with the version in the same log row, so
+        they count as applied exactly when the version is current.
+        """
         entry = self.current_entry()
         version = 1 if entry is None else entry.version + 1
         folder = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
         df.select(*self.schema.names).write.mode("errorifexists").parquet(f"{self.base}/{folder}")
-        row = (version, folder, epoch, dt.datetime.now().isoformat())
+        row = (version, folder, epoch, dt.datetime.now().isoformat(),
+               None if days is None else sorted(days))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         return self.spark.read.schema(self.schema).parquet(f"{self.base}/{folder}")

@@ -7,7 +7,10 @@ merged into the versioned staging table in day order. The micro-batch id is
 stored with the staging version it produced: when a batch is replayed after
 a stop between the staging switch and the stream's own commit, the stored
 id shows it was already applied and it is skipped, so no day is applied
-twice. No watermark is used: late rows are kept, as the merge absorbs them.
+twice. The days a batch applied are recorded in the same log row as the
+staging version, and a later batch skips rows of days already applied (for
+example a day whose files were written again), so each day is processed
+once. No watermark is used: late rows are kept, as the merge absorbs them.
 """
 
 from __future__ import annotations
@@ -15,9 +18,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirescope import schemas
 from hirescope.plans.ingest import clean_batches, upsert
+from hirescope.sources.snapshots import DAY_COLUMN
 from hirescope.sources.versioned import VersionedTable
 
 
@@ -34,7 +39,15 @@ def incremental_ingest(spark: SparkSession, snapshot_path: str, table: Versioned
         done = table.committed_epoch()
         if done is not None and batch_id <= done:
             return
-        upsert(table, clean_batches(batch, as_of), epoch=batch_id)
+        # Days already applied by an earlier batch (say, a day whose files
+        # were written again) are skipped. There is one row per day, so the
+        # set is small and broadcast.
+        fresh = batch.join(F.broadcast(table.applied_days().withColumnRenamed("day", DAY_COLUMN)),
+                           on=DAY_COLUMN, how="left_anti")
+        days = [r[0] for r in fresh.select(DAY_COLUMN).distinct().collect()]
+        if not days:
+            return
+        upsert(table, clean_batches(fresh, as_of), epoch=batch_id, days=days)
 
     query = (stream.writeStream
              .foreachBatch(apply)

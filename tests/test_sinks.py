@@ -86,6 +86,13 @@ def test_streaming_ingest_equals_batch_merge_and_resumes(spark, sf0001):
     table = ingest.staging_table(spark, f"{base}/staging", staging)
     rerun = incremental_ingest(spark, f"{base}/raw", table, f"{base}/_stream", AS_OF)
     assert bag(rerun) == bag(expected)
+    # A day already applied whose files are written again is not applied twice.
+    again = raw.filter(F.col("snapshot_date") == first[0]).withColumn("salary", F.lit("1-2"))
+    write_snapshot(again, f"{base}/raw")
+    table = ingest.staging_table(spark, f"{base}/staging", staging)
+    rewritten = incremental_ingest(spark, f"{base}/raw", table, f"{base}/_stream", AS_OF)
+    assert bag(rewritten) == bag(expected)
+    assert {d for (d,) in table.applied_days().collect()} == set(days)
 
 
 def test_publish_rewrites_identical_tables(spark, sf0001):
