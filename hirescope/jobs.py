@@ -24,7 +24,7 @@ from hirescope.operators.cleaning import posted_date_text
 from hirescope import schemas
 from hirescope.plans import ingest, nightly, publish
 from hirescope.plans.warehouse import Warehouse
-from hirescope.session import new_run_folder, resolve_as_of
+from hirescope.session import configured_shared_folder, new_run_folder, resolve_as_of
 from hirescope.sources import pages
 from hirescope.sources.snapshots import read_snapshot, write_snapshot
 from hirescope.sources.tables import read_table
@@ -42,7 +42,10 @@ def _wh_shared(spark: SparkSession, folder: str) -> Warehouse:
     because the models prune different columns and so share no exchange.
     """
     wh = Warehouse.from_folder(spark, folder)
-    wh.materialize_jobs()
+    # Writing jobs once is only a saving; without a shared folder the models
+    # are computed from staging as usual.
+    if configured_shared_folder(spark):
+        wh.materialize_jobs()
     return wh
 
 

@@ -32,11 +32,14 @@ def resolve_as_of(spark: SparkSession, as_of=None) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
+def configured_shared_folder(spark: SparkSession) -> str | None:
+    """The folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder), if any."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared work folder, as named by ``spark.checkpoint.dir``."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    folder = configured_shared_folder(spark)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     if spark.sparkContext.getCheckpointDir() is None:
