@@ -487,7 +487,11 @@ SELECT * FROM (
   FROM mart_company_hiring GROUP BY 1, 2)
 ORDER BY total_postings DESC, company_name ASC LIMIT 20""")
 SALARY_BY_ROLE_CITY_SQL = warehouse("""
-SELECT job_title, city, round(avg(avg_avg_salary), 2) AS avg_salary,
+SELECT job_title, city,
+       (sign(sum(CAST(CAST(avg_avg_salary AS DECIMAL(28,6)) * 1000000 AS HUGEINT)))
+        * ((2 * abs(sum(CAST(CAST(avg_avg_salary AS DECIMAL(28,6)) * 1000000 AS HUGEINT)))
+            + CAST(count(*) AS HUGEINT) * 10000)
+           // (2 * CAST(count(*) AS HUGEINT) * 10000)) / 100.0)::DOUBLE AS avg_salary,
        round(max(avg_max_salary), 2) AS max_salary, sum(posting_count) AS total_postings
 FROM mart_salary_trends WHERE avg_avg_salary > 0 GROUP BY 1, 2""")
 REMOTE_SPLIT_SQL = warehouse(f"""

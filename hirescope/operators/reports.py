@@ -105,9 +105,15 @@ def company_ranking(company_hiring: DataFrame, n: int = 20) -> DataFrame:
 
 
 def salary_by_role_city(salary_trends: DataFrame) -> DataFrame:
+    """Mean of the mart's mean pay, greatest upper bound and postings per title and city.
+
+    The mean of means is taken in decimal (each mart mean to six places), so
+    the sum does not depend on the order rows are added in and the rounding
+    to two places is exact.
+    """
     rows = salary_trends.filter(F.col("avg_avg_salary") > 0)
     out = rows.groupBy("job_title", "city").agg(
-        F.round(F.avg("avg_avg_salary"), 2).alias("avg_salary"),
+        F.round(F.avg(F.col("avg_avg_salary").cast("decimal(28,6)")), 2).cast("double").alias("avg_salary"),
         F.round(F.max("avg_max_salary"), 2).alias("max_salary"),
         F.sum("posting_count").cast("bigint").alias("total_postings"))
     return out.orderBy(F.col("avg_salary").desc_nulls_last(), "job_title", "city")
