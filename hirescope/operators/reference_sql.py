@@ -486,10 +486,12 @@ SELECT * FROM (
          rank() OVER (ORDER BY sum(posting_count) DESC) AS company_rank
   FROM mart_company_hiring GROUP BY 1, 2)
 ORDER BY total_postings DESC, company_name ASC LIMIT 20""")
+# The mart's means are doubles; each is read as its shortest decimal text (as
+# Spark converts a double to a decimal) before the exact average.
 SALARY_BY_ROLE_CITY_SQL = warehouse("""
 SELECT job_title, city,
-       (sign(sum(CAST(CAST(avg_avg_salary AS DECIMAL(28,6)) * 1000000 AS HUGEINT)))
-        * ((2 * abs(sum(CAST(CAST(avg_avg_salary AS DECIMAL(28,6)) * 1000000 AS HUGEINT)))
+       (sign(sum(CAST(CAST(CAST(avg_avg_salary AS VARCHAR) AS DECIMAL(28,6)) * 1000000 AS HUGEINT)))
+        * ((2 * abs(sum(CAST(CAST(CAST(avg_avg_salary AS VARCHAR) AS DECIMAL(28,6)) * 1000000 AS HUGEINT)))
             + CAST(count(*) AS HUGEINT) * 10000)
            // (2 * CAST(count(*) AS HUGEINT) * 10000)) / 100.0)::DOUBLE AS avg_salary,
        round(max(avg_max_salary), 2) AS max_salary, sum(posting_count) AS total_postings
