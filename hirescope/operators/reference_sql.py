@@ -252,7 +252,7 @@ mart_experience_trends AS (
   WHERE experience_bracket <> {_q(rules.UNSPECIFIED_BRACKET[0])}
   GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11),
 monthly_skill AS (
-  SELECT skill_name, skill_category, year, month, sum(skill_frequency) AS total_demand
+  SELECT skill_name, skill_category, year, month, CAST(sum(skill_frequency) AS BIGINT) AS total_demand
   FROM mart_skill_trends GROUP BY 1, 2, 3, 4),
 skill_growth AS (
   SELECT skill_name, skill_category, month, year, total_demand,
@@ -449,10 +449,10 @@ FROM experience_brackets""")
 MART_EXPERIENCE_TRENDS_SQL = warehouse("SELECT * FROM mart_experience_trends")
 
 TOP_SKILLS_SQL = warehouse("""
-SELECT skill_name, skill_category, sum(skill_frequency) AS demand_frequency
+SELECT skill_name, skill_category, CAST(sum(skill_frequency) AS BIGINT) AS demand_frequency
 FROM mart_skill_trends GROUP BY 1, 2 ORDER BY 3 DESC, 1 ASC, 2 ASC LIMIT 15""")
 TOP_SKILLS_BRIEF_SQL = warehouse("""
-SELECT skill_name, sum(skill_frequency) AS demand_frequency
+SELECT skill_name, CAST(sum(skill_frequency) AS BIGINT) AS demand_frequency
 FROM mart_skill_trends GROUP BY 1 ORDER BY 2 DESC, 1 ASC LIMIT 10""")
 SKILL_MOM_GROWTH_SQL = warehouse("""
 SELECT skill_name, skill_category, month, year, total_demand, prev_month_demand, growth_rate_pct
@@ -477,12 +477,12 @@ SELECT {mean2('s', 'c')} AS average_salary_inr,
        CAST(lo AS DOUBLE) AS minimum_salary_inr, CAST(hi AS DOUBLE) AS maximum_salary_inr
 FROM agg""").replace("WITH \n, ", "WITH ").replace(")\n, med", "),\nmed")
 CITY_RANKING_SQL = warehouse("""
-SELECT city, state, is_remote, sum(posting_count) AS total_postings,
+SELECT city, state, is_remote, CAST(sum(posting_count) AS BIGINT) AS total_postings,
        rank() OVER (ORDER BY sum(posting_count) DESC) AS city_rank
 FROM mart_location_trends GROUP BY 1, 2, 3""")
 COMPANY_RANKING_SQL = warehouse("""
 SELECT * FROM (
-  SELECT company_name, industry, sum(posting_count) AS total_postings,
+  SELECT company_name, industry, CAST(sum(posting_count) AS BIGINT) AS total_postings,
          rank() OVER (ORDER BY sum(posting_count) DESC) AS company_rank
   FROM mart_company_hiring GROUP BY 1, 2)
 ORDER BY total_postings DESC, company_name ASC LIMIT 20""")
@@ -494,15 +494,15 @@ SELECT job_title, city,
         * ((2 * abs(sum(CAST(CAST(CAST(avg_avg_salary AS VARCHAR) AS DECIMAL(28,6)) * 1000000 AS HUGEINT)))
             + CAST(count(*) AS HUGEINT) * 10000)
            // (2 * CAST(count(*) AS HUGEINT) * 10000)) / 100.0)::DOUBLE AS avg_salary,
-       round(max(avg_max_salary), 2) AS max_salary, sum(posting_count) AS total_postings
+       round(max(avg_max_salary), 2) AS max_salary, CAST(sum(posting_count) AS BIGINT) AS total_postings
 FROM mart_salary_trends WHERE avg_avg_salary > 0 GROUP BY 1, 2""")
 REMOTE_SPLIT_SQL = warehouse(f"""
-, t AS (SELECT is_remote, sum(posting_count) AS total_postings FROM mart_location_trends GROUP BY 1)
+, t AS (SELECT is_remote, CAST(sum(posting_count) AS BIGINT) AS total_postings FROM mart_location_trends GROUP BY 1)
 SELECT CASE WHEN is_remote THEN 'Remote' ELSE 'On-site' END AS work_type, total_postings,
        {pct('total_postings', '(SELECT sum(total_postings) FROM t)')} AS percentage
 FROM t""")
 EXPERIENCE_DISTRIBUTION_SQL = warehouse(f"""
-, b AS (SELECT experience_bracket, bracket_sort_order, sum(posting_count) AS total_postings,
+, b AS (SELECT experience_bracket, bracket_sort_order, CAST(sum(posting_count) AS BIGINT) AS total_postings,
               sum(avg_salary) AS s, count(avg_salary) AS c
        FROM mart_experience_trends GROUP BY 1, 2)
 SELECT experience_bracket, bracket_sort_order, total_postings,
@@ -515,7 +515,7 @@ ENTRY_LEVEL_SHARE_SQL = warehouse(f"""
 SELECT CAST(entry_jobs AS BIGINT) AS entry_jobs, CAST(total_jobs AS BIGINT) AS total_jobs,
        {pct('entry_jobs', 'total_jobs')} AS entry_level_percentage FROM e""")
 CITY_REMOTE_SHARE_SQL = warehouse(f"""
-SELECT city, sum(posting_count) AS job_postings_count,
+SELECT city, CAST(sum(posting_count) AS BIGINT) AS job_postings_count,
        {pct('sum(CAST(is_remote AS INTEGER))', 'count(*)')} AS remote_jobs_percentage
 FROM mart_location_trends GROUP BY 1""")
 SKILL_ACTIVE_DAYS_SQL = warehouse(
@@ -571,7 +571,7 @@ SELECT industry, count(*) AS total_jobs,
 FROM star GROUP BY 1""")
 _months = ", ".join(f"max(CASE WHEN month = {m} THEN val END) AS m{m:02d}" for m in range(1, 13))
 SKILL_DEMAND_HEATMAP_SQL = warehouse(f"""
-, monthly AS (SELECT skill_category, skill_name, year, month, sum(skill_frequency) AS val
+, monthly AS (SELECT skill_category, skill_name, year, month, CAST(sum(skill_frequency) AS BIGINT) AS val
               FROM mart_skill_trends GROUP BY 1, 2, 3, 4)
 SELECT skill_category, skill_name, year, {_months} FROM monthly GROUP BY 1, 2, 3""")
 SKILL_GROWTH_HEATMAP_SQL = warehouse(
