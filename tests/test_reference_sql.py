@@ -26,3 +26,22 @@ def test_matches_reference_odd(spark, odd, name):
     sql = getattr(reference_sql, name.upper() + "_SQL")
     _, expected = duck_rows(odd, sql)
     assert_same_rows([tuple(r) for r in df.collect()], expected, df.columns)
+
+
+DUCK_TO_SPARK = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double",
+                 "DATE": "date", "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz"}
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_reference_types_match(spark, sf0001, name):
+    import duckdb
+
+    from .compare import TABLES
+
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf0001}/{t}.parquet')")
+    rel = con.sql(getattr(reference_sql, name.upper() + "_SQL"))
+    duck = [DUCK_TO_SPARK.get(str(t), str(t).lower()) for t in rel.types]
+    df = getattr(jobs, name)(spark, sf0001)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == duck
