@@ -37,9 +37,6 @@ def strip_whitespace(col: Column) -> Column:
     return F.regexp_replace(col, f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", "")
 
 
-def strip_spaces(col: Column) -> Column:
-    """Remove leading and trailing ASCII spaces only, as SQL TRIM does."""
-    return F.trim(col)
 
 
 def is_blank(col: Column) -> Column:

@@ -24,11 +24,6 @@ def check_not_null(df: DataFrame, columns=FACT_FOREIGN_KEYS, key: str = "job_key
                       .alias("column_name")))
 
 
-def duplicate_values(df: DataFrame, column: str) -> DataFrame:
-    """Non-null values of ``column`` occurring more than once, with their count."""
-    return (df.filter(F.col(column).isNotNull()).groupBy(column)
-            .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-            .select(F.col(column).cast("string").alias("value"), "n"))
 
 
 def checked_values(relations: dict[str, DataFrame], checks) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirescope import schemas
@@ -105,7 +104,3 @@ def append_new_seed_rows(spark: SparkSession, seed_path: str, candidates: DataFr
     new_rows = seed_if_absent(target, candidates.select(*target.columns), key)
     new_rows.write.mode("append").parquet(seed_path)
     return spark.read.parquet(seed_path)
-
-
-def daily_counts(df: DataFrame) -> DataFrame:
-    return df.groupBy(DAY_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
