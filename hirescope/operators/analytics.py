@@ -2,7 +2,7 @@
 
 None of these moves an unbounded group into one task:
 
-* ``dense_histogram_rank`` ranks rows by a count through a histogram of the
+* ``rank_by_count`` ranks rows by a count through a histogram of the
   count values. Counts that sum to N take at most sqrt(2N) distinct values,
   so the ordered window runs over a small table however skewed the groups.
 * ``exact_median`` and ``median_positions`` work on a (group, value)
