@@ -62,21 +62,36 @@ def stg_skills(staging: DataFrame) -> DataFrame:
             .distinct())
 
 
-def int_deduplicate_jobs(stg: DataFrame) -> DataFrame:
-    """One row per job_hash: the latest scraped_at, ties on the other columns ascending.
+# Group of the rows whose job_hash is null; no content key can equal it.
+NULL_HASH_GROUP = "\u0000"
+
 
-    Implemented as a partial aggregation of the whole row ordered as a struct,
-    so a hot hash (null included) collapses map-side before the shuffle.
+def int_deduplicate_jobs(stg: DataFrame) -> DataFrame:
+    """One row per job_hash: the latest scraped_at, then the smallest staging id.
+
+    Staging ids are the table's unique key, so latest scrape time then
+    smallest id is a total order and the remaining columns never break a tie.
+    The winner of each hash is found over just those three columns (a small
+    partial aggregation, so a hot hash collapses map-side), and the winning
+    rows are then picked out by a join on (hash, id, scrape time). Each query
+    therefore reads and shuffles only the staging columns it uses, and the
+    join spreads a hash with many rows over tasks by id. Rows with a null
+    job_hash form one group.
     """
-    order = [F.col("scraped_at").isNull(), -micros_since_epoch(F.col("scraped_at"))]
-    for c in JOB_COLUMNS:
-        if c not in ("job_hash", "scraped_at"):
-            order += [F.col(c).isNull(), F.col(c)]
-    row = F.struct(*[x.alias(f"o{i}") for i, x in enumerate(order)],
-                   *[F.col(c) for c in JOB_COLUMNS if c != "job_hash"])
-    best = stg.groupBy("job_hash").agg(F.min(row).alias("r"))
-    return best.select(*[F.col("job_hash") if c == "job_hash" else F.col(f"r.{c}").alias(c)
-                         for c in JOB_COLUMNS])
+    group = F.coalesce(F.col("job_hash"), F.lit(NULL_HASH_GROUP))
+    newest_first = -micros_since_epoch(F.col("scraped_at"))
+    order = F.struct(F.col("scraped_at").isNull().alias("ts_missing"), newest_first.alias("ts"),
+                     F.col("staging_id").isNull().alias("id_missing"),
+                     F.col("staging_id").alias("id"))
+    winners = (stg.select(group.alias("_g"), order.alias("_o")).groupBy("_g")
+               .agg(F.min("_o").alias("_w"))
+               .select(F.col("_g").alias("_wg"), F.col("_w.ts").alias("_wts"),
+                       F.col("_w.id").alias("_wid")))
+    rows = stg.select(*JOB_COLUMNS, group.alias("_g"), newest_first.alias("_ts"))
+    picked = rows.join(winners, (F.col("_g") == F.col("_wg"))
+                       & F.col("staging_id").eqNullSafe(F.col("_wid"))
+                       & F.col("_ts").eqNullSafe(F.col("_wts")), "inner")
+    return picked.select(*JOB_COLUMNS)
 
 
 def skill_postings(jobs: DataFrame) -> DataFrame:

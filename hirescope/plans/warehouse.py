@@ -38,8 +38,15 @@ class Warehouse:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of=None) -> "Warehouse":
-        """Warehouse over ``<folder>/staging_jobs.parquet``."""
-        return cls(spark, read_table(spark, folder, "staging_jobs"), resolve_as_of(spark, as_of))
+        """Warehouse over ``<folder>/staging_jobs.parquet``.
+
+        A staging table stored in fewer splits than the session has cores is
+        spread over the cores first: the posting-level work after the
+        deduplication (text parsing, keys) then runs on every core even when
+        the join that picks the winning rows needs no shuffle.
+        """
+        return cls(spark, read_table(spark, folder, "staging_jobs", spread=True),
+                   resolve_as_of(spark, as_of))
 
     def materialize_jobs(self) -> DataFrame:
         """Write ``jobs`` once as a parquet table in the shared folder and use it from then on.
