@@ -34,8 +34,10 @@ class Logistic:
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps: int = 30) -> Logistic:
         """Newton's method; with one label or none, the smoothed share of label 1."""
-        mean = features.mean(0) if len(features) else np.zeros(features.shape[1])
-        scale = features.std(0) + 1e-9 if len(features) else np.ones(features.shape[1])
+        mean, scale = np.zeros(features.shape[1]), np.ones(features.shape[1])
+        if len(features):
+            mean, spread = features.mean(0), features.std(0)
+            scale = np.where(spread > 1e-6, spread, 1.0)
         share = (labels.sum() + 1) / (len(labels) + 2)
         model = cls(mean, scale, np.concatenate([[np.log(share / (1 - share))], np.zeros(features.shape[1])]))
         if len(np.unique(labels)) < 2:
