@@ -7,10 +7,10 @@ often enough are confirmed on their full shingle sets.
 
 Documents with equal sets form a class, of which one represents the others.
 In a posting list each representative is first compared with the list's
-smallest one only, which joins groups of many copies in linear work. Lists
-that still hold several components are then compared in full, in blocks, but
-for pairs already joined. So no link between two components is missed, and
-no list's pairs are all produced.
+smallest one only, which joins groups of many copies in linear work. In lists
+that still hold several components, the signatures of different components'
+members are then compared in blocks. So no link between two components is
+missed, and no list's pairs are all produced.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ COORDINATES = 32
 #: Coordinates on which a pair has to agree to be confirmed. A pair of
 #: similarity 0.8 agrees on fewer with a probability of about 2 in 100,000.
 LEAST_MATCHES = 16
-BLOCK_ROWS = 256
+BLOCK_ROWS = 1024
+#: Ids whose texts are wanted are sent to all executors up to this many, and joined beyond.
+SENT_IDS = 500_000
 
 _WORDS = t.word_bytes(letters_and_digits=False)
 _SHINGLE_BYTES = 5
@@ -116,31 +118,74 @@ def _postings(classes: DataFrame) -> DataFrame:
     return ranked.where(F.size("lists") >= LEAST_MATCHES).select("id", F.explode(kept).alias("one")).select("one.list", "id")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that agree on enough coordinates and, in full, are similar."""
-    matched = pairs.join(sets.select(F.col("id").alias("a"), F.col("signature").alias("signature_a")), "a")
-    matched = matched.join(sets.select(F.col("id").alias("b"), F.col("signature").alias("signature_b")), "b")
+def _may_be_similar(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """Where two rows of (set sizes, signatures) agree on enough coordinates and are alike in size."""
+    same = (a[1] == b[1]).sum(1) >= LEAST_MATCHES
+    return same & (100 * np.minimum(a[0], b[0]) >= percent * np.maximum(a[0], b[0]))
+
+
+def _candidates(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may be similar by their signatures."""
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("id").alias(side), F.struct("n_shingles", "signature").alias(f"{side}_class")), side)
 
     def agree(batches):
         for batch in batches:
-            same = _matrix(batch.column("signature_a")) == _matrix(batch.column("signature_b"))
-            yield batch.select(["a", "b"]).filter(pa.array(same.sum(1) >= LEAST_MATCHES))
+            sides = [(x.field("n_shingles").to_numpy(), _matrix(x.field("signature"))) for x in (batch.column("a_class"), batch.column("b_class"))]
+            yield batch.select(["a", "b"]).filter(pa.array(_may_be_similar(*sides, percent)))
 
     id_type = pairs.schema["a"].dataType.simpleString()
-    matched = matched.select("a", "b", "signature_a", "signature_b").mapInArrow(agree, f"a {id_type}, b {id_type}")
-    full = matched.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-    full = full.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
+    return pairs.select("a", "b", "a_class", "b_class").mapInArrow(agree, f"a {id_type}, b {id_type}")
+
+
+def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``id`` and packed shingle set of the documents with these ids."""
+    ids = ids.distinct().transform(checkpointed)
+    few = ids.limit(SENT_IDS + 1).count() <= SENT_IDS
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(ids) if few else ids, "id", "left_semi")
+    return t.with_columns(texts, "shingles binary", lambda batch: [_packed_sets(batch.column("text"), width)]).drop("text").transform(checkpointed)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar."""
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), width)
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
 
     def confirm(batches):
         for batch in batches:
             kept = [similar(_unpacked(a), _unpacked(b), percent) for a, b in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return full.select("a", "b", "set_a", "set_b").mapInArrow(confirm, f"a {id_type}, b {id_type}")
-
-
-def _remaining_links(postings: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between different components that have a posting list in common."""
+    id_type = pairs.schema["a"].dataType.simpleString()
+    return pairs.select("a", "b", "set_a", "set_b").mapInArrow(confirm, f"a {id_type}, b {id_type}").transform(checkpointed)
+
+
+def _joining(sets: list[bytes], components: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Rows whose sets are similar, as few as join what similar sets can join."""
+    full = [_unpacked(x) for x in sets]
+    sizes = np.array([len(x) for x in full])
+    number = np.unique(np.concatenate(full), return_inverse=True)[1]
+    starts, member = np.cumsum(sizes) - sizes, np.zeros(number.max() + 1, bool)
+    found = []
+    for row, start in enumerate(starts):
+        own = number[start : start + sizes[row]]
+        member[own] = True
+        common = np.add.reduceat(member[number], starts, dtype=np.int64)
+        member[own] = False
+        for other in np.flatnonzero((100 * common >= percent * (sizes + sizes[row] - common)) & (components != components[row])):
+            if components[other] != components[row]:
+                found.append((row, int(other)))
+                components[components == components[other]] = components[row]
+    return found
+
+
+def _remaining_links(postings: DataFrame, components: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that join different components within a posting list.
+
+    First the signatures of a list's blocks are compared; then the full sets,
+    in the same blocks, of those classes alone that may have a link.
+    """
     placed = postings.join(components, "id", "left").select("list", "id", F.coalesce("component", "id").alias("component"))
     lists = placed.groupBy("list").agg(
         F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
@@ -152,28 +197,32 @@ def _remaining_links(postings: DataFrame, components: DataFrame, sets: DataFrame
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("list", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "component")
-    rows = rows.join(sets, "id")
-
-    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        """Links that join components, among two blocks of a list."""
-        ids, block = table.column("id").to_pylist(), table.column("block").to_numpy()
-        signature = _matrix(table.column("signature").combine_chunks())
-        packed, found = table.column("shingles").to_pylist(), []
-        joined = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
-        i, j = key[1].as_py(), key[2].as_py()
-        for row in np.flatnonzero(block == i):
-            others = (block == j) & (joined != joined[row])
-            if i == j:
-                others[: row + 1] = False
-            others = np.flatnonzero(others)
-            for other in others[(signature[others] == signature[row]).sum(1) >= LEAST_MATCHES]:
-                if joined[other] != joined[row] and similar(_unpacked(packed[row]), _unpacked(packed[other]), percent):
-                    found.append((ids[row], ids[other]))
-                    joined[joined == joined[other]] = joined[row]
-        return pa.table({"a": pa.array([x[0] for x in found], table.schema.field("id").type), "b": pa.array([x[1] for x in found], table.schema.field("id").type)})
+    rows = rows.join(classes.select("id", "n_shingles", "signature"), "id")
 
     id_type = postings.schema["id"].dataType.simpleString()
-    return rows.groupBy("list", "i", "j").applyInArrow(compare, f"a {id_type}, b {id_type}")
+    keys = ["list", "i", "j"]
+
+    def linkable(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        sizes, signatures = table.column("n_shingles").to_numpy(), _matrix(table.column("signature").combine_chunks())
+        block, component = table.column("block").to_numpy(), table.column("component").to_numpy()
+        wanted = np.zeros(len(table), bool)
+        for row in np.flatnonzero(block == key[1].as_py()):
+            others = np.flatnonzero((block == key[2].as_py()) & (component != component[row]))
+            if len(others):
+                others = others[_may_be_similar((sizes[row], signatures[row]), (sizes[others], signatures[others]), percent)]
+                wanted[others] = True
+                wanted[row] |= len(others) > 0
+        return table.select([*keys, "id", "component"]).filter(pa.array(wanted))
+
+    def link(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        component = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
+        found = np.array(_joining(table.column("shingles").to_pylist(), component, percent), np.int64).reshape(-1, 2)
+        return pa.table({name: table.column("id").take(pa.array(found[:, i])) for i, name in enumerate(("a", "b"))})
+
+    fields = f"list bigint, i int, j int, id {id_type}, component {id_type}"
+    wanted = rows.groupBy(*keys).applyInArrow(linkable, fields).transform(checkpointed)
+    full = wanted.join(_sets(docs, wanted.select("id"), width), "id")
+    return full.groupBy(*keys).applyInArrow(link, f"a {id_type}, b {id_type}").transform(checkpointed)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -192,16 +241,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = linkable.groupBy("n_shingles", "digest_1", "digest_2").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
     classes = classes.transform(checkpointed)
     postings = _postings(classes).transform(checkpointed)
-    met = postings.select("id").distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(met, "id", "left_semi")
-    sets = t.with_columns(texts, "shingles binary", lambda batch: [_packed_sets(batch.column("text"), width)]).drop("text")
-    sets = sets.dropDuplicates(["id"]).join(classes.select("id", "signature"), "id").transform(checkpointed)
-
     smallest = postings.groupBy("list").agg(F.min("id").alias("b"))
     pairs = postings.join(smallest, "list").where("id != b").select(F.col("id").alias("a"), "b").distinct()
-    links = _confirmed(pairs, sets, percent).transform(checkpointed)
+    links = _confirmed(_candidates(pairs, classes, percent).transform(checkpointed), docs, width, percent)
     components = connected_components(links)
-    missed = _remaining_links(postings, components, sets, percent).transform(checkpointed)
+    missed = _remaining_links(postings, components, classes, docs, width, percent)
     if not missed.isEmpty():
         components = connected_components(links.union(missed))
 
