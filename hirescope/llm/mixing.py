@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirescope.llm.components import checkpointed
+
 #: Parts of a leaf's seeded order; only the part where its budget ends is sorted.
 ORDER_PARTS = 256
 
@@ -67,7 +69,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     """
     names = list(levels)
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("bigint")
-    counted = docs.select("doc_id", *(column.cast("string").alias(name) for name, column in levels.items()), tokens.alias("tokens")).where("tokens > 0")
+    counted = docs.select("doc_id", *(column.cast("string").alias(name) for name, column in levels.items()), tokens.alias("tokens")).where("tokens > 0").transform(checkpointed)
     leaves = counted.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     plan = budgets(leaves, names, weights, total, share, epochs)
     plan = plan.select(*(F.col(name).alias(f"leaf_{name}") for name in names), F.floor(F.col("given") / F.col("tokens") + 1e-9).cast("int").alias("full"), (F.col("given") % F.col("tokens")).alias("rest"), "tokens")
