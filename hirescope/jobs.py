@@ -24,7 +24,7 @@ from hirescope.operators.cleaning import posted_date_text
 from hirescope import schemas
 from hirescope.plans import ingest, nightly, publish
 from hirescope.plans.warehouse import Warehouse
-from hirescope.session import configured_shared_folder, new_run_folder, resolve_as_of
+from hirescope.session import new_run_folder, resolve_as_of
 from hirescope.sources import pages
 from hirescope.sources.snapshots import read_snapshot, write_snapshot
 from hirescope.sources.tables import read_table
@@ -42,15 +42,12 @@ def _wh_shared(spark: SparkSession, folder: str) -> Warehouse:
     because the models prune different columns and so share no exchange.
     """
     wh = Warehouse.from_folder(spark, folder)
-    # Writing jobs once is only a saving; without a shared folder the models
-    # are computed from staging as usual.
-    if configured_shared_folder(spark):
-        wh.materialize_jobs()
+    wh.materialize_jobs()
     return wh
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "raw_postings", spread=True)
+    return read_table(spark, folder, "raw_postings")
 
 
 def _as_of_day(spark: SparkSession) -> str:
@@ -203,8 +200,7 @@ def experience_brackets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_experience_trends(spark: SparkSession, folder: str) -> DataFrame:
-    # The rank reads the grouped table twice (values and their histogram).
-    return _wh_shared(spark, folder).mart_experience_trends
+    return _wh(spark, folder).mart_experience_trends
 
 
 # Reports.
@@ -230,8 +226,7 @@ def salary_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    # The rank reads the city totals twice (values and their histogram).
-    return reports.city_ranking(_wh_shared(spark, folder).mart_location_trends)
+    return reports.city_ranking(_wh(spark, folder).mart_location_trends)
 
 
 def company_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,13 +393,15 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_report(_wh_shared(spark, folder).relations())
+    """Every declared check's failures; a status file beside the report marks the run passed or failed."""
+    report = quality.quality_report(_wh_shared(spark, folder).relations())
+    return publish.save_report(report, f"{_run(spark, 'quality')}/quality_report")
 
 
 # Extraction from stored listing pages.
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "listing_pages", spread=True)
+    return read_table(spark, folder, "listing_pages")
 
 
 def extract_naukri_cards(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope import rules
-from hirescope.functions.dates import micros_since_epoch
 from hirescope.functions.keys import date_key
 from hirescope.functions.skills import skill_category, split_skill_list
 from hirescope.functions.text import is_blank
@@ -62,36 +61,16 @@ def stg_skills(staging: DataFrame) -> DataFrame:
             .distinct())
 
 
-# Group of the rows whose job_hash is null; no content key can equal it.
-NULL_HASH_GROUP = "\u0000"
-
-
 def int_deduplicate_jobs(stg: DataFrame) -> DataFrame:
     """One row per job_hash: the latest scraped_at, then the smallest staging id.
 
-    Staging ids are the table's unique key, so latest scrape time then
-    smallest id is a total order and the remaining columns never break a tie.
-    The winner of each hash is found over just those three columns (a small
-    partial aggregation, so a hot hash collapses map-side), and the winning
-    rows are then picked out by a join on (hash, id, scrape time). Each query
-    therefore reads and shuffles only the staging columns it uses, and the
-    join spreads a hash with many rows over tasks by id. Rows with a null
-    job_hash form one group.
+    Staging is scanned and shuffled once, with the columns that a query uses.
+    Each task passes on one row per hash, so a hash with many rows is no
+    burden. Rows with a null job_hash form one group.
     """
-    group = F.coalesce(F.col("job_hash"), F.lit(NULL_HASH_GROUP))
-    newest_first = -micros_since_epoch(F.col("scraped_at"))
-    order = F.struct(F.col("scraped_at").isNull().alias("ts_missing"), newest_first.alias("ts"),
-                     F.col("staging_id").isNull().alias("id_missing"),
-                     F.col("staging_id").alias("id"))
-    winners = (stg.select(group.alias("_g"), order.alias("_o")).groupBy("_g")
-               .agg(F.min("_o").alias("_w"))
-               .select(F.col("_g").alias("_wg"), F.col("_w.ts").alias("_wts"),
-                       F.col("_w.id").alias("_wid")))
-    rows = stg.select(*JOB_COLUMNS, group.alias("_g"), newest_first.alias("_ts"))
-    picked = rows.join(winners, (F.col("_g") == F.col("_wg"))
-                       & F.col("staging_id").eqNullSafe(F.col("_wid"))
-                       & F.col("_ts").eqNullSafe(F.col("_wts")), "inner")
-    return picked.select(*JOB_COLUMNS)
+    order = Window.partitionBy("job_hash").orderBy(F.desc_nulls_last("scraped_at"), F.asc_nulls_last("staging_id"))
+    ranked = stg.select(*JOB_COLUMNS, F.row_number().over(order).alias("_place"))
+    return ranked.where("_place = 1").select(*JOB_COLUMNS)
 
 
 def skill_postings(jobs: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ city, salary text, skill name, day), and every fact key is recomputed from
 the posting's attributes. ``star_join`` uses that: it derives the dimension
 attributes inside one projection over ``jobs`` instead of joining the
 posting table to four dimensions, so the widest table of the warehouse is
-built without a shuffle. ``star_join_tables`` is the textbook join form for
-published tables and gives the same rows.
+built without a shuffle.
 """
 
 from __future__ import annotations
@@ -137,21 +136,3 @@ def star_join(jobs: DataFrame, calendar_start: str = rules.CALENDAR_START,
         only(has_salary, mid, "avg_salary"),
         F.lit(1).alias("posting_count"),
     )
-
-
-def star_join_tables(fact: DataFrame, dim_company_df: DataFrame, dim_location_df: DataFrame,
-                     dim_date_df: DataFrame, dim_salary_df: DataFrame,
-                     jobs: DataFrame) -> DataFrame:
-    """Join form of ``star_join`` over published tables (left joins on the keys)."""
-    wide = (fact.alias("f")
-            .join(dim_company_df.alias("c"), F.col("f.company_key") == F.col("c.company_key"), "left")
-            .join(dim_location_df.alias("l"), F.col("f.location_key") == F.col("l.location_key"), "left")
-            .join(dim_date_df.alias("d"), F.col("f.date_key") == F.col("d.date_key"), "left")
-            .join(dim_salary_df.alias("s"), F.col("f.salary_key") == F.col("s.salary_key"), "left")
-            .join(jobs.select("job_hash", "job_title").alias("j"),
-                  F.col("f.job_hash").eqNullSafe(F.col("j.job_hash")), "left"))
-    return wide.select(
-        "f.job_key", "f.job_hash", "j.job_title", "c.company_name", "c.industry", "l.city",
-        "l.state", "l.country", "l.is_remote", "d.full_date", "d.year", "d.quarter", "d.month",
-        "s.salary_raw", "s.min_salary", "s.max_salary", "s.avg_salary", "f.posting_count",
-    )

@@ -28,15 +28,18 @@ def publish_warehouse(wh: Warehouse, out_folder: str) -> DataFrame:
     each re-reading and re-deduplicating staging. Each table is a versioned
     table: the rewrite goes to a new folder and becomes current only once it
     is complete, so readers of ``out_folder`` never see a half-written table.
-    The six views are registered as temporary views of the session.
+    The six views are registered as temporary views of the session, and so is
+    each table, by its plain name, once its new version is complete.
     """
     spark = wh.spark
-    wh.materialize_jobs()
     for view in Warehouse.VIEWS:
         wh.relation(view).createOrReplaceTempView(view)
+    wh.materialize_jobs()
 
     def write(name: str) -> DataFrame:
-        return published_table(wh, out_folder, name).write(wh.relation(name))
+        written = published_table(wh, out_folder, name).write(wh.relation(name))
+        written.createOrReplaceTempView(name)
+        return written
 
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
         written = dict(zip(Warehouse.PUBLISHED_TABLES, pool.map(write, Warehouse.PUBLISHED_TABLES)))
@@ -54,15 +57,19 @@ def published_relations(wh: Warehouse, out_folder: str) -> dict[str, DataFrame]:
 
 
 def check_published(wh: Warehouse, out_folder: str, report_path: str) -> DataFrame:
-    """Run every declared check over a published build and save the report.
+    """Run every declared check over a published build and save the report."""
+    return save_report(quality_report(published_relations(wh, out_folder)), report_path)
+
+
+def save_report(report: DataFrame, report_path: str) -> DataFrame:
+    """Write a quality report and its run's status; return the report read back.
 
     Beside the report, ``<report_path>_status`` holds one JSON row with the
     number of checks, the number that failed and the run's status, 'failed'
     when any check has failures and 'passed' otherwise.
     """
-    report = quality_report(published_relations(wh, out_folder))
     report.write.mode("overwrite").parquet(report_path)
-    saved = wh.spark.read.parquet(report_path)
+    saved = report.sparkSession.read.parquet(report_path)
     failed = F.count_if(F.col("failures") > 0)
     status = saved.agg(F.count(F.lit(1)).alias("checks"), failed.alias("failed_checks")).select(
         "checks", "failed_checks",

@@ -34,33 +34,25 @@ class Warehouse:
         self.as_of = as_of
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
-        self._jobs_override: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of=None) -> "Warehouse":
-        """Warehouse over ``<folder>/staging_jobs.parquet``.
-
-        A staging table stored in fewer splits than the session has cores is
-        spread over the cores first: the posting-level work after the
-        deduplication (text parsing, keys) then runs on every core even when
-        the join that picks the winning rows needs no shuffle.
-        """
-        return cls(spark, read_table(spark, folder, "staging_jobs", spread=True),
+        """Warehouse over ``<folder>/staging_jobs.parquet``."""
+        return cls(spark, read_table(spark, folder, "staging_jobs"),
                    resolve_as_of(spark, as_of))
 
-    def materialize_jobs(self) -> DataFrame:
+    def materialize_jobs(self) -> None:
         """Write ``jobs`` once as a parquet table in the shared folder and use it from then on.
 
         Every model read after this scans the written table, with its own
         columns pruned, instead of re-reading staging and repeating the
-        deduplication shuffle.
+        deduplication shuffle. No model reads the description, which is most
+        of a posting's bytes, so it is left out.
         """
         path = f"{new_run_folder(self.spark, 'jobs')}/int_deduplicate_jobs"
-        self.jobs.write.parquet(path)
-        self._jobs_override = self.spark.read.schema(self.jobs.schema).parquet(path)
-        self.__dict__.pop("jobs", None)
-        self.__dict__["jobs"] = self._jobs_override
-        return self._jobs_override
+        narrow = self.jobs.drop("job_description")
+        narrow.write.parquet(path)
+        self.jobs = self.spark.read.schema(narrow.schema).parquet(path)
 
     # Staging and intermediate models.
     @cached_property

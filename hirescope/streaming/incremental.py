@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hirescope import schemas
 from hirescope.plans.ingest import clean_batches, upsert
-from hirescope.sources.snapshots import DAY_COLUMN
+from hirescope.sources.snapshots import DAY_COLUMN, read_snapshot
 from hirescope.sources.versioned import VersionedTable
 
 
@@ -39,15 +39,15 @@ def incremental_ingest(spark: SparkSession, snapshot_path: str, table: Versioned
         done = table.committed_epoch()
         if done is not None and batch_id <= done:
             return
-        # Days already applied by an earlier batch (say, a day whose files
-        # were written again) are skipped. There is one row per day, so the
-        # set is small and broadcast.
-        fresh = batch.join(F.broadcast(table.applied_days().withColumnRenamed("day", DAY_COLUMN)),
-                           on=DAY_COLUMN, how="left_anti")
-        days = [r[0] for r in fresh.select(DAY_COLUMN).distinct().collect()]
-        if not days:
-            return
-        upsert(table, clean_batches(fresh, as_of), epoch=batch_id, days=days)
+        # The stream only tells which days are new. A day can be stored in
+        # several files, which may come in different batches, so each new day
+        # is read whole from its folder.
+        new = batch.select(DAY_COLUMN).distinct().join(
+            table.applied_days().withColumnRenamed("day", DAY_COLUMN), on=DAY_COLUMN, how="left_anti")
+        days = [r[0] for r in new.collect()]
+        if days:
+            whole = read_snapshot(spark, snapshot_path, schemas.RAW_POSTING).where(F.col(DAY_COLUMN).isin(days))
+            upsert(table, clean_batches(whole, as_of), epoch=batch_id, days=days)
 
     query = (stream.writeStream
              .foreachBatch(apply)
