@@ -31,7 +31,8 @@ def _shared_out(children: DataFrame, parent: list[str]) -> DataFrame:
     rest = F.greatest(F.col("given") - F.coalesce(F.sum("supply").over(before), F.lit(0.0)), F.lit(0.0))
     level = rest / F.sum("weight").over(after)
     leveled = children.withColumn("level", F.when(F.col("supply") > level * F.col("weight"), level))
-    level = F.min(F.struct(F.col("level").isNull(), F.col("supply") / F.col("weight"), F.col("level"))).over(Window.partitionBy(*parent))["level"]
+    # The first child that is not filled up has the highest level of those that are not.
+    level = F.max("level").over(Window.partitionBy(*parent))
     return leveled.withColumn("given", F.least("supply", F.coalesce(level * F.col("weight"), F.col("supply")))).drop("level")
 
 
