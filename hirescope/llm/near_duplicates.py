@@ -73,7 +73,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 pa.ListArray.from_arrays(starts, pa.array(signature.view(np.int32).ravel()))]
 
     fields = "n_shingles bigint, digest_1 bigint, digest_2 bigint, signature array<int>"
-    return t.with_columns(docs.select("doc_id", "text"), fields, compute).drop("text")
+    return t.with_columns(docs.select("doc_id", "text"), fields, compute, without=("text",))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -143,7 +143,7 @@ def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     ids = ids.distinct().transform(checkpointed)
     few = ids.limit(SENT_IDS + 1).count() <= SENT_IDS
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(ids) if few else ids, "id", "left_semi")
-    return t.with_columns(texts, "shingles binary", lambda batch: [_packed_sets(batch.column("text"), width)]).drop("text").transform(checkpointed)
+    return t.with_columns(texts, "shingles binary", lambda batch: [_packed_sets(batch.column("text"), width)], without=("text",)).transform(checkpointed)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:

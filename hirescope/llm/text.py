@@ -113,14 +113,15 @@ def per_document(reduce: np.ufunc, values: np.ndarray, offsets: np.ndarray, empt
     return out
 
 
-def with_columns(docs: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], list[pa.Array]], most: int = SLICE_BYTES) -> DataFrame:
+def with_columns(docs: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], list[pa.Array]], most: int = SLICE_BYTES, without: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` plus the columns of the DDL ``fields``, computed slice by slice.
 
     ``compute`` takes a slice's record batch and returns one array per field.
-    A column of ``docs`` that has the name of a new one is replaced.
+    A column of ``docs`` that has the name of a new one is replaced; those
+    named in ``without`` are read by ``compute`` and left out of the result.
     """
     added = StructType.fromDDL(fields)
-    names = {field.name.lower() for field in added}
+    names = {field.name.lower() for field in added} | set(without)
     kept = [name for name in docs.columns if name.lower() not in names]
     schema = StructType([docs.schema[name] for name in kept] + added.fields)  # compute still sees the replaced ones
 
