@@ -19,7 +19,7 @@ from hirescope.functions.skills import normalize_skills as skills_of
 from hirescope.functions.skills import skills_with_fallback
 from hirescope.functions.text import clean_text as clean
 from hirescope.operators import batch_quality as batches
-from hirescope.operators import cleaning, dashboards, history, measures, quality, reports
+from hirescope.operators import bundles, cleaning, dashboards, history, measures, openings, pay, quality, reports
 from hirescope.operators.cleaning import posted_date_text
 from hirescope import schemas
 from hirescope.plans import ingest, nightly, publish
@@ -125,6 +125,28 @@ def batch_quality(spark: SparkSession, folder: str) -> DataFrame:
     return batches.batch_quality(_raw(spark, folder), _as_of_day(spark))
 
 
+def open_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings open in each city on each day, and how many opened and closed."""
+    raw = _raw(spark, folder)
+    last_day = raw.agg(F.max("snapshot_date")).first()[0]
+    return openings.open_postings(ingest.clean_batches(raw, resolve_as_of(spark)), last_day)
+
+
+def reconcile_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch day, postings that staging lacks or holds out of date.
+
+    The missing postings are written by day and job_hash, as ``missing`` in
+    the run's folder, so that they can be loaded again.
+    """
+    raw = _raw(spark, folder)
+    run = _run(spark, "reconcile")
+    clean_raw = ingest.clean_batches(raw, resolve_as_of(spark))
+    openings.batch_postings(clean_raw, read_table(spark, folder, "staging_jobs")).write.parquet(f"{run}/postings")
+    postings = spark.read.parquet(f"{run}/postings")
+    postings.where("NOT staged").select("snapshot_date", "job_hash").write.parquet(f"{run}/missing")
+    return openings.reconcile(raw, postings)
+
+
 # Staging and intermediate models.
 
 def stg_jobs(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,6 +395,23 @@ def salary_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.salary_distribution(_wh(spark, folder).star)
 
 
+# Pay and skills across the market.
+
+def annual_pay(spark: SparkSession, folder: str) -> DataFrame:
+    """Each salary text in rupees per year, whatever its unit and period."""
+    return pay.annual_pay(_wh(spark, folder).jobs)
+
+
+def skill_pay_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Median yearly pay per skill and month, with its change."""
+    return pay.skill_pay_trend(_wh(spark, folder).jobs)
+
+
+def skill_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs and triples of skills that at least 1% of postings name together."""
+    return bundles.skill_bundles(_wh(spark, folder).jobs)
+
+
 # Data-quality checks.
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,6 +509,12 @@ def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return publish.publish_warehouse(_wh(spark, folder), f"{_run(spark, 'publish')}/warehouse")
 
 
+def published_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns, types, rows and nulls of every published table, opened by its plain name."""
+    publish_warehouse(spark, folder)
+    return publish.catalog(spark)
+
+
 def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot, clean, upsert, publish and check; row counts per stage."""
     run = _run(spark, "nightly")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators.quality import quality_report
@@ -48,6 +48,19 @@ def publish_warehouse(wh: Warehouse, out_folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def catalog(spark: SparkSession) -> DataFrame:
+    """A row for each column of the published tables, which are opened by their plain names."""
+    def described(name: str) -> DataFrame:
+        table = spark.table(name)
+        rows = F.count(F.lit(1)).alias("row_count")
+        columns = F.array(*(F.struct(F.lit(field.name).alias("column_name"), F.lit(field.dataType.simpleString()).alias("data_type"),
+                                     F.count_if(F.col(field.name).isNull()).alias("null_count")) for field in table.schema))
+        counted = table.agg(rows, columns.alias("columns")).select("row_count", F.explode("columns").alias("column"))
+        return counted.select(F.lit(name).alias("table_name"), "column.column_name", "column.data_type", "row_count", "column.null_count")
+
+    return reduce(DataFrame.unionByName, map(described, Warehouse.PUBLISHED_TABLES))
+
+
 def published_relations(wh: Warehouse, out_folder: str) -> dict[str, DataFrame]:
     """Relations for the checks: published tables read back, views from the build."""
     rel = wh.relations()
