@@ -67,7 +67,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     found = np.full((len(queries), k), -1)
     active = np.arange(len(queries))
     for turn in range(len(tree)):
-        kth = 2 * radius * (radius - scale[active] * best[active, -1])  # squared distance of the k-th neighbour so far
+        kth = 2 * (radius**2 - scale[active] * best[active, -1])  # squared distance of the k-th neighbour so far
         ratio = away[active, order[active, turn]] / np.maximum(kth, 1e-12)
         active = active[~(chi_square_cdf(ratio, PROJECTED) >= confidence)]
         if not len(active):

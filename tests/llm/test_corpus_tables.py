@@ -114,7 +114,7 @@ PRIVATE = [
 
 def test_surrogates_keep_format_and_identity(spark):
     clean = "Version 1.2.3 of 2024-01-01 costs 12,000 at 10:30; see page 1234."
-    rows = [(i, text, "s", i) for i, text in enumerate([*PRIVATE, clean, None, "", " ".join(PRIVATE) * 200])]
+    rows = [(i, text, "s", i) for i, text in enumerate([*PRIVATE, clean, None, "", " ".join(PRIVATE * 200)])]
     docs = spark.createDataFrame(rows + rows[:1], "doc_id bigint, text string, replaced string, n int")
     done = privacy.replace_entities(docs, b"key")
     found = {r.doc_id: r.text for r in done.collect()}
@@ -131,7 +131,7 @@ def test_surrogates_keep_format_and_identity(spark):
     assert spaced.replace(" ", "") == joined and privacy._luhn(joined) == 0
     assert re.search(r'token = "[0-9a-f]{40}" id \d{3}-\d\d-\d{4}$', found[3])
     assert re.match(r"Frau \w+ \w+ met Mr\. \w+ \w+; г-жа [А-я]+ [А-я]+$", found[4])
-    assert found[8] == " ".join(found[i] for i in range(5)) * 200
+    assert found[8] == " ".join([found[i] for i in range(5)] * 200)
 
 
 def test_clashing_surrogates_are_derived_anew(spark, monkeypatch):

@@ -68,7 +68,7 @@ def test_passages_equal_brute_force(spark, phrase_bytes):
         words, hit, found = expected(texts[row.doc_id], items)
         assert (row.n_words, row.n_hit, row["items"]) == (words, hit, [x for x in found if x != "None"])
         for span in row.spans:
-            assert len(WORD.findall(texts[row.doc_id][span.start:span.end])) == span.end_word - span.start_word
+            assert len(WORD.findall(texts[row.doc_id][span.start:span.end].lower())) == span.end_word - span.start_word
 
 
 def test_clean_keeps_other_columns_and_clean_documents(spark):
