@@ -19,10 +19,10 @@ from hirescope.functions.skills import normalize_skills as skills_of
 from hirescope.functions.skills import skills_with_fallback
 from hirescope.functions.text import clean_text as clean
 from hirescope.operators import batch_quality as batches
-from hirescope.operators import bundles, cleaning, dashboards, history, measures, openings, pay, quality, reports
+from hirescope.operators import bundles, cleaning, dashboards, history, measures, openings, pay, quality, reports, vacancies
 from hirescope.operators.cleaning import posted_date_text
 from hirescope import schemas
-from hirescope.plans import ingest, nightly, publish
+from hirescope.plans import ingest, nightly, publish, refresh
 from hirescope.plans.warehouse import Warehouse
 from hirescope.session import new_run_folder, resolve_as_of
 from hirescope.sources import pages
@@ -520,3 +520,28 @@ def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, "nightly")
     table = ingest.staging_table(spark, f"{run}/staging_jobs", read_table(spark, folder, "staging_jobs"))
     return nightly.nightly_run(spark, _raw(spark, folder), table, run, resolve_as_of(spark))
+
+
+def rehash_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging moved to today's content keys, postings held twice merged, as a new version."""
+    table = ingest.staging_table(spark, f"{_run(spark, 'rehash_staging')}/staging_jobs",
+                                 read_table(spark, folder, "staging_jobs"))
+    return ingest.rehash_staging(table)
+
+
+def refresh_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The star schema renewed after merging every raw batch, with each table's changes."""
+    run = _run(spark, "refresh_star")
+    as_of = resolve_as_of(spark)
+    table = ingest.staging_table(spark, f"{run}/staging_jobs", read_table(spark, folder, "staging_jobs"))
+    return refresh.refresh_star(table, ingest.clean_batches(_raw(spark, folder), as_of), f"{run}/warehouse", as_of)
+
+
+def posting_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each posting over the raw batches, with the days it was valid."""
+    return history.posting_versions(ingest.clean_batches(_raw(spark, folder), resolve_as_of(spark)))
+
+
+def vacancy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each posting of the raw batches with the vacancy it advertises."""
+    return vacancies.vacancy_groups(rebuild_staging_from_snapshots(spark, folder))

@@ -10,9 +10,11 @@ map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirescope.operators.merge import latest_per_day
+
 
 def posting_history(clean: DataFrame, day_col: str = "snapshot_date") -> DataFrame:
     """Per job_hash: first and last batch day, days listed, batches, sightings and pay texts.
@@ -37,3 +39,21 @@ def posting_history(clean: DataFrame, day_col: str = "snapshot_date") -> DataFra
         (F.col("batches_seen") > 1).alias("reposted"),
         (F.col("salary_texts") > 1).alias("pay_changed"),
     )
+
+
+def posting_versions(clean: DataFrame, day_col: str = "snapshot_date") -> DataFrame:
+    """Every version of each posting, with the day it started and the day the next one did.
+
+    A batch starts a new version if any value but the scrape time differs from
+    the batch before; a posting's absence from a batch changes nothing. The
+    latest version has no ``valid_to``. A posting has at most one row per day
+    when its versions are put in order, however often its card was repeated.
+    """
+    daily = latest_per_day(clean, day_col)
+    values = [c for c in daily.columns if c not in ("job_hash", day_col)]
+    in_order = Window.partitionBy("job_hash").orderBy(day_col)
+    now = F.struct(*values)
+    started = daily.withColumn("_changed", ~now.eqNullSafe(F.lag(now).over(in_order))).where("_changed")
+    return started.select(
+        "job_hash", F.row_number().over(in_order).alias("version"), *values,
+        F.col(day_col).alias("valid_from"), F.lead(day_col).over(in_order).alias("valid_to"))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from hirescope import schemas
 from hirescope.operators.cleaning import transform_postings
-from hirescope.operators.merge import merge_into_staging
+from hirescope.operators.merge import merge_into_staging, rekey_staging
 from hirescope.sources import pages as page_source
 from hirescope.sources.snapshots import DAY_COLUMN, read_snapshot, write_snapshot
 from hirescope.sources.versioned import VersionedTable
@@ -71,6 +71,11 @@ def rebuild_staging(spark: SparkSession, raw_snapshots: DataFrame, table: Versio
     return upsert(table, clean_batches(raw_snapshots, as_of))
 
 
+def rehash_staging(table: VersionedTable) -> DataFrame:
+    """Move the staging table to today's content keys, as a new version."""
+    return table.write(rekey_staging(table.read()))
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create an empty parquet table at ``path`` unless one exists; True if created."""
     from pyspark.errors import AnalysisException

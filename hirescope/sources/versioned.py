@@ -71,17 +71,27 @@ class VersionedTable:
         """One row (day) per input day recorded by any committed version."""
         return (self.log().select(F.explode("days").alias("day")).distinct())
 
-    def write(self, df: DataFrame, epoch: int | None = None, days=None) -> DataFrame:
-        """Write ``df`` as the next version and make it current; return it read back.
-
-        ``days`` (dates) are recorded with the version in the same log row, so
-        they count as applied exactly when the version is current.
-        """
+    def prepare(self, df: DataFrame) -> tuple[int, str]:
+        """Write ``df`` as the next version without making it current; return its number and folder."""
         entry = self.current_entry()
         version = 1 if entry is None else entry.version + 1
         folder = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
         df.select(*self.schema.names).write.mode("errorifexists").parquet(f"{self.base}/{folder}")
-        row = (version, folder, epoch, dt.datetime.now().isoformat(),
-               None if days is None else sorted(days))
+        return version, folder
+
+    def read_prepared(self, prepared: tuple[int, str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.base}/{prepared[1]}")
+
+    def switch(self, prepared: tuple[int, str], epoch: int | None = None, days=None) -> DataFrame:
+        """Make a prepared version current and return it.
+
+        ``days`` (dates) are recorded with the version in the same log row, so
+        they count as applied exactly when the version is current.
+        """
+        row = (*prepared, epoch, dt.datetime.now().isoformat(), None if days is None else sorted(days))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
-        return self.spark.read.schema(self.schema).parquet(f"{self.base}/{folder}")
+        return self.read_prepared(prepared)
+
+    def write(self, df: DataFrame, epoch: int | None = None, days=None) -> DataFrame:
+        """Write ``df`` as the next version and make it current (see ``switch``); return it read back."""
+        return self.switch(self.prepare(df), epoch, days)
