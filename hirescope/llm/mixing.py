@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.llm.components import checkpointed
+from hirescope.operators.components import checkpointed
 
 #: Parts of a leaf's seeded order; only the part where its budget ends is sorted.
 ORDER_PARTS = 256

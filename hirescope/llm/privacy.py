@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.llm import text as t
-from hirescope.llm.components import checkpointed
+from hirescope.operators.components import checkpointed
 
 #: Overrides per document are sent to all executors up to this many rows, and joined beyond.
 SENT_ROWS = 100_000

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from hirescope.llm import near_duplicates as near
-from hirescope.llm.components import connected_components
+from hirescope.operators.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, component_id string"
 WORD = re.compile("[^\x20\x09-\x0D]+")
