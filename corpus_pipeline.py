@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirescope.llm import decontamination, language, near_duplicates, privacy, queries
 from hirescope.session import new_run_folder
@@ -30,8 +31,10 @@ def no_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents, and how often each is used, by the target weights."""
-    return queries.mix_sources(docs)
+    """Choose documents by the target weights: their own columns with ``domain``, ``tokens`` and ``copies``, how often each is used."""
+    added = ["domain", "tokens", "copies"]
+    chosen = queries.mix_sources(docs).select(F.col("doc_id").alias("chosen_id"), *added).dropDuplicates(["chosen_id"])
+    return docs.drop(*added).join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id"))).drop("chosen_id")
 
 
 STAGES = [
