@@ -20,7 +20,7 @@ from hirescope.llm.training import labelled_texts
 
 BUCKETS = 1 << 15
 DIMENSIONS = 16
-TRAINING_ROWS = 2000
+TRAINING_ROWS = 1000  # of each language
 #: Share of learned text that may be rejected as no known language.
 REJECTED_SHARE = 0.001
 UNKNOWN = "und"
@@ -121,8 +121,8 @@ def _calibrate(model: LanguageModel, column: pa.Array, labels: np.ndarray) -> No
 
 
 def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn from at most ``rows`` documents that have a ``lang``."""
-    return fit(labelled_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), rows))
+    """Learn from at most ``rows`` documents of each ``lang``."""
+    return fit(labelled_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), rows, each_label=True))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

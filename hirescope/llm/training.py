@@ -6,20 +6,33 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_texts(docs: DataFrame, labelled: DataFrame, rows: int, most_bytes: int = 16_384) -> pa.Table:
-    """``label`` and ``text`` of at most ``rows`` labelled documents, chosen by a hash of their ids.
+#: Hashes of ids, by which samples are drawn, are below this.
+PLACES = 1 << 31
 
-    ``labelled`` has doc_id and label. Empty texts and those of more than
-    ``most_bytes`` are left out, so the sample's size is bounded by
-    ``rows * most_bytes``. Its order does not depend on partitioning.
+
+def labelled_texts(docs: DataFrame, labelled: DataFrame, rows: int, most_bytes: int = 16_384, each_label: bool = False) -> pa.Table:
+    """``label`` and ``text`` of at most ``rows`` labelled documents, or as many of each label, chosen by a hash of their ids.
+
+    ``labelled`` has doc_id and label. Only texts of 1 to ``most_bytes`` bytes
+    are chosen from, so the sample's size is bounded by ``rows * most_bytes``,
+    for each label if so asked. Its order does not depend on partitioning.
     """
-    chosen = labelled.select("doc_id", "label").dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts = texts.where(F.octet_length("text").between(1, most_bytes)).select("label", "text").toArrow()
+    docs = docs.select("doc_id", "text").where(F.octet_length("text").between(1, most_bytes))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
+    usable = labelled.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("place", place)
+    if each_label:
+        # About twice the wanted rows of a frequent label are ranked, not all of them.
+        counts = usable.groupBy("label").count()
+        near = usable.join(F.broadcast(counts), "label").where(F.col("place") * F.col("count").cast("double") <= 2.0 * rows * PLACES)
+        rank = F.row_number().over(Window.partitionBy("label").orderBy("place", "doc_id"))
+        chosen = near.withColumn("rank", rank).where(F.col("rank") <= rows)
+    else:
+        chosen = usable.orderBy("place", "doc_id", "label").limit(rows)
+    texts = docs.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select("label", "text").toArrow()
     return texts.sort_by([("text", "ascending"), ("label", "ascending")])
 
 
