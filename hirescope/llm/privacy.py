@@ -3,7 +3,10 @@
 The same entity gets the same surrogate in every document and every way of
 writing it, and two entities never share one: surrogates are derived from a
 secret key and checked, over all documents, against each other and against
-the entities that occur. Those that clash are derived anew.
+the entities that occur. Those that clash are derived anew. First and family
+names have surrogates of their own, so a person stays the same person under
+the full and the family name. A name is found after a title, and then wherever
+else the document has it.
 """
 
 from __future__ import annotations
@@ -44,7 +47,8 @@ ENTITY = re.compile(
     r"|(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
     r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))"
     r"|(?P<id>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w))"
+    r"|(?P<phone>(?<![\w+])(?:\+[1-9]\d{7,14}|(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d|0\d)(?:[ .-]\d{2}){4}"
+    r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?!\w))"
     r"|\b(?P<title>" + "|".join(FEMALE_TITLES + MALE_TITLES) + r")\b\.? (?P<name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)")
 #: Every entity has a digit or follows a title, so texts without either are passed over.
 HINT = r"[0-9@]|" + "|".join(FEMALE_TITLES + MALE_TITLES)
@@ -54,8 +58,41 @@ def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
     """Kind, canonical value, start and end of each entity.
 
     The canonical value is the same for every way of writing an entity:
-    digits alone for numbers, lower case for the rest.
+    digits alone for numbers, lower case for the rest. Names found after a
+    title are found again without one: the full name, and each part of it
+    unless the text also has that word in lower case.
     """
+    found = list(_marked(text))
+    names = {text[start:end]: kind for kind, _, start, end in found if kind.startswith("name:")}
+    if names:
+        found = sorted([*found, *_mentions(text, names, found)], key=lambda x: x[2])
+    yield from found
+
+
+def _mentions(text: str, names: dict[str, str], found: list[tuple[str, str, int, int]]) -> Iterator[tuple[str, str, int, int]]:
+    """Further mentions of ``names`` (as written, with their kinds) outside of what was found."""
+    known = {}
+    for name, kind in names.items():
+        *first, family = name.split(" ")
+        for part, part_kind in ((family, kind), *((x, kind.replace("name:", "first:")) for x in first)):
+            if not re.search(rf"\b{part.lower()}\b", text):
+                known.setdefault(part, part_kind)
+    known |= {name: kind for name, kind in names.items() if " " in name}
+    if not known:
+        return
+    known = {name.upper(): kind for name, kind in known.items()} | known
+    longest_first = "|".join(sorted(known, key=lambda x: (-len(x), x)))
+    taken = iter([*((start, end) for _, _, start, end in found), (len(text) + 1, len(text) + 1)])
+    start, end = next(taken)
+    for match in re.finditer(rf"\b(?:{longest_first})\b", text):
+        while end <= match.start():
+            start, end = next(taken)
+        if match.end() <= start:
+            yield known[match[0]], match[0].lower(), *match.span()
+
+
+def _marked(text: str) -> Iterator[tuple[str, str, int, int]]:
+    """The entities that their form or a title before them tells."""
     for match in ENTITY.finditer(text):
         kind = match.lastgroup
         start, end = match.span(kind)
@@ -70,6 +107,14 @@ def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
         yield kind, value, start, end
 
 
+def components(kind: str, value: str) -> list[tuple[str, str]]:
+    """Kind and value of the parts that have surrogates of their own: a name's, or the whole entity."""
+    if not kind.startswith("name:"):
+        return [(kind, value)]
+    *first, family = value.split(" ")
+    return [*((kind.replace("name:", "first:"), x) for x in first), ("family", family)]
+
+
 def _luhn(digits: str) -> int:
     doubled = (sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10
@@ -87,10 +132,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             number = int.from_bytes(hashlib.sha512(seed + bytes([place % 256])).digest(), "big")
         return choices[place]
 
-    if kind.startswith("name:"):
+    if kind == "family" or kind.startswith("first:"):
+        # Further attempts are longer, so that there are always enough names.
         script = "cyrillic" if re.search("[а-яё]", value) else "latin"
-        family = "".join(draw(SYLLABLES[script]) for _ in range(4))
-        return f"{draw(FIRST_NAMES[kind[5:], script]).lower()} {family}" if " " in value else family
+        stem = "" if kind == "family" else draw(FIRST_NAMES[kind[6:], script]).lower()
+        return stem + "".join(draw(SYLLABLES[script]) for _ in range(2 * attempt if stem else 4 + attempt // 2))
     if kind == "address":
         return ".".join(str(draw(range(1, 255))) for _ in range(4))
     if kind == "email":
@@ -113,7 +159,7 @@ def rendered(original: str, kind: str, value: str) -> str:
         return re.sub(r"\d", lambda _: next(digits), original)
     if original.isupper():
         return value.upper()
-    return value.title() if kind.startswith("name:") else value
+    return value.title() if kind.startswith(("name:", "first:")) else value
 
 
 def _found(docs: DataFrame) -> DataFrame:
@@ -122,7 +168,7 @@ def _found(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in t.slices(batches):
             batch = batch.filter(pc.fill_null(pc.match_substring_regex(batch.column("text"), HINT), False))
-            rows = [(row, kind, value) for row, text in enumerate(batch.column("text").to_pylist()) for kind, value in {x[:2] for x in entities(text)}]
+            rows = [(row, kind, value) for row, text in enumerate(batch.column("text").to_pylist()) for kind, value in {part for x in entities(text) for part in components(*x[:2])}]
             owner = pa.array([row for row, _, _ in rows], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(owner), *(pa.array([row[i] for row in rows], pa.string()) for i in (1, 2))], ["doc_id", "kind", "value"])
 
@@ -170,7 +216,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
             attempts = {(x["kind"], x["value"]): x["attempt"] for x in batch.column("_attempts")[row].as_py() or ()}
             parts, end = [], 0
             for kind, value, start, stop in entities(texts[row]):
-                new = surrogate(key, kind, value, attempts.get((kind, value), 0))
+                new = " ".join(surrogate(key, *part, attempts.get(part, 0)) for part in components(kind, value))
                 parts += [texts[row][end:start], rendered(texts[row][start:stop], kind, new)]
                 end, counts[row] = stop, counts[row] + 1
             texts[row] = "".join(parts) + texts[row][end:]
