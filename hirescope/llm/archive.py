@@ -26,13 +26,19 @@ def _record_id(page: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
 
 
+def _unnamed_id() -> Column:
+    """The record id of a page without a page_id, from its url and payload."""
+    return F.concat(F.lit("<urn:sha256:"), F.sha2(F.concat_ws(" ", "digest", "url"), 256), F.lit(">"))
+
+
 def write(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     """Write a record for each page (page_id, url, html) below ``folder``.
 
     The payload is the html in UTF-8, empty for null. Of records with equal
     payloads of at least ``least_bytes`` bytes, that with the smallest page_id
     is a response and the others revisit it; smaller payloads are all
-    responses. Line breaks in a url are written as spaces.
+    responses, and so is every page without a page_id. Line breaks in a url
+    are written as spaces.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"))
@@ -43,7 +49,7 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     revisit = (F.col("bytes") >= least_bytes) & (F.col("page_id") != F.col("first"))
     lines = [
         F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
-        F.concat(F.lit("WARC-Record-ID: "), _record_id(F.col("page_id"))), F.lit(f"WARC-Date: {WRITTEN}"),
+        F.concat(F.lit("WARC-Record-ID: "), F.coalesce(_record_id(F.col("page_id")), _unnamed_id())), F.lit(f"WARC-Date: {WRITTEN}"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]+", " ")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _record_id(F.col("first")))),
@@ -51,7 +57,10 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     header = F.concat(F.concat_ws(LINE, *lines), F.lit(LINE)).cast("binary")
     joined.select("page_id", header.alias("header"), "digest").write.parquet(f"{folder}/records")
     kept = pages.join(firsts.select(F.col("first").alias("page_id")), "page_id", "left_semi")
-    kept.select("digest", "payload").write.option("compression", "zstd").parquet(f"{folder}/payloads")
+    # Payloads that only pages without an id have.
+    unnamed = pages.where("page_id IS NULL").join(firsts.where("first IS NULL"), "digest", "left_semi")
+    kept = kept.select("digest", "payload").union(unnamed.select("digest", "payload").dropDuplicates(["digest"]))
+    kept.write.option("compression", "zstd").parquet(f"{folder}/payloads")
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
