@@ -8,9 +8,11 @@ stored with the staging version it produced: when a batch is replayed after
 a stop between the staging switch and the stream's own commit, the stored
 id shows it was already applied and it is skipped, so no day is applied
 twice. The days a batch applied are recorded in the same log row as the
-staging version, and a later batch skips rows of days already applied (for
-example a day whose files were written again), so each day is processed
-once. No watermark is used: late rows are kept, as the merge absorbs them.
+staging version. A file that joins others of a day already applied makes that
+day be read whole and merged again, followed by the applied days after it, so
+that later days still win. A day of which every file was written again since
+it was applied is skipped. No watermark is used: late rows are kept, as the
+merge absorbs them.
 """
 
 from __future__ import annotations
@@ -26,6 +28,15 @@ from hirescope.sources.snapshots import DAY_COLUMN, read_snapshot
 from hirescope.sources.versioned import VersionedTable
 
 
+def _joined_by_files(spark: SparkSession, snapshot_path: str, applied: dict[dt.date, float], days: set[dt.date]) -> set[dt.date]:
+    """Those of the applied ``days`` that still have a file from before they were applied."""
+    if not days:
+        return set()
+    files = read_snapshot(spark, snapshot_path, schemas.RAW_POSTING).where(F.col(DAY_COLUMN).isin(list(days)))
+    oldest = files.groupBy(DAY_COLUMN).agg(F.min(F.col("_metadata.file_modification_time")).cast("double"))
+    return {day for day, written in oldest.collect() if written <= applied[day]}
+
+
 def incremental_ingest(spark: SparkSession, snapshot_path: str, table: VersionedTable,
                        checkpoint_path: str, as_of: dt.datetime,
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,13 +50,15 @@ def incremental_ingest(spark: SparkSession, snapshot_path: str, table: Versioned
         done = table.committed_epoch()
         if done is not None and batch_id <= done:
             return
-        # The stream only tells which days are new. A day can be stored in
-        # several files, which may come in different batches, so each new day
-        # is read whole from its folder.
-        new = batch.select(DAY_COLUMN).distinct().join(
-            table.applied_days().withColumnRenamed("day", DAY_COLUMN), on=DAY_COLUMN, how="left_anti")
-        days = [r[0] for r in new.collect()]
+        # The stream only tells which days have new files. A day can be stored
+        # in several files, which may come in different batches, so each such
+        # day is read whole from its folder.
+        arrived = {r[0] for r in batch.select(DAY_COLUMN).dropna().distinct().collect()}
+        first = table.log().select(F.explode("days").alias("day"), "written_at").groupBy("day").agg(F.min("written_at"))
+        applied = {day: dt.datetime.fromisoformat(at).timestamp() for day, at in first.collect()}
+        days = (arrived - applied.keys()) | _joined_by_files(spark, snapshot_path, applied, arrived & applied.keys())
         if days:
+            days = sorted(days | {day for day in applied if day > min(days)})
             whole = read_snapshot(spark, snapshot_path, schemas.RAW_POSTING).where(F.col(DAY_COLUMN).isin(days))
             upsert(table, clean_batches(whole, as_of), epoch=batch_id, days=days)
 
