@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm import archive, decontamination, language, mixing, near_duplicates, neighbours, privacy, quality, tokens, toxicity
+from hirescope.llm import archive, decontamination, fill_in_middle, language, mixing, near_duplicates, neighbours, privacy, quality, selection, tokens, toxicity
 from hirescope.session import new_run_folder
 from hirescope.sources.tables import read_table
 
@@ -108,3 +108,19 @@ def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, by pairs of words."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), width=2, percent=80)
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and reordered, with digests of the result and of the text restored from it."""
+    done = fill_in_middle.reorder(read_table(spark, folder, "documents").select("doc_id", "text"), seed=7)
+    digest = lambda text: F.sha2(text, 256)
+    return done.select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", digest(F.col("reordered")).alias("output_sha256"),
+        digest(fill_in_middle.restored(F.col("reordered"), F.col("form"))).alias("restored_sha256"))
+
+
+def selected_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules and read like those labelled as good."""
+    good = read_table(spark, folder, "labels").where("quality = 1")
+    judged = selection.judge(read_table(spark, folder, "documents"), good)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "likeness")
