@@ -26,6 +26,7 @@ from hirescope.plans import ingest, nightly, publish, refresh
 from hirescope.plans.warehouse import Warehouse
 from hirescope.session import new_run_folder, resolve_as_of
 from hirescope.sources import pages
+from hirescope.sources.releases import Releases
 from hirescope.sources.snapshots import read_snapshot, write_snapshot
 from hirescope.sources.tables import read_table
 
@@ -478,9 +479,9 @@ def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging after merging every raw batch, in day order, as a new version."""
+    """Staging after merging every raw batch, in day order."""
     as_of = resolve_as_of(spark)
-    table = ingest.staging_table(spark, f"{_run(spark, 'upsert_staging')}/staging_jobs",
+    table = ingest.staging_table(spark, f"{_run(spark, 'upsert_staging')}",
                                  read_table(spark, folder, "staging_jobs"))
     return ingest.upsert(table, ingest.clean_batches(_raw(spark, folder), as_of))
 
@@ -494,19 +495,19 @@ def extract_postings(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pages extracted, cleaned and merged into staging by fetch day."""
     run = _run(spark, "ingest_pages")
-    table = ingest.staging_table(spark, f"{run}/staging_jobs", read_table(spark, folder, "staging_jobs"))
+    table = ingest.staging_table(spark, f"{run}", read_table(spark, folder, "staging_jobs"))
     return ingest.ingest_pages(spark, _pages(spark, folder), table, run, resolve_as_of(spark))
 
 
 def rebuild_staging_from_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rebuilt from nothing by replaying every raw snapshot in day order."""
-    table = ingest.staging_table(spark, f"{_run(spark, 'rebuild_staging')}/staging_jobs")
+    table = ingest.staging_table(spark, f"{_run(spark, 'rebuild_staging')}")
     return ingest.rebuild_staging(spark, _raw(spark, folder), table, resolve_as_of(spark))
 
 
 def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The 11 warehouse tables rewritten from staging, with their row counts."""
-    return publish.publish_warehouse(_wh(spark, folder), f"{_run(spark, 'publish')}/warehouse")
+    return publish.publish_warehouse(_wh(spark, folder), Releases(spark, _run(spark, "publish")))
 
 
 def published_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -518,13 +519,13 @@ def published_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot, clean, upsert, publish and check; row counts per stage."""
     run = _run(spark, "nightly")
-    table = ingest.staging_table(spark, f"{run}/staging_jobs", read_table(spark, folder, "staging_jobs"))
+    table = ingest.staging_table(spark, f"{run}", read_table(spark, folder, "staging_jobs"))
     return nightly.nightly_run(spark, _raw(spark, folder), table, run, resolve_as_of(spark))
 
 
 def rehash_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging moved to today's content keys, postings held twice merged, as a new version."""
-    table = ingest.staging_table(spark, f"{_run(spark, 'rehash_staging')}/staging_jobs",
+    """Staging moved to today's content keys, postings held twice merged."""
+    table = ingest.staging_table(spark, f"{_run(spark, 'rehash_staging')}",
                                  read_table(spark, folder, "staging_jobs"))
     return ingest.rehash_staging(table)
 
@@ -533,8 +534,8 @@ def refresh_star(spark: SparkSession, folder: str) -> DataFrame:
     """The star schema renewed after merging every raw batch, with each table's changes."""
     run = _run(spark, "refresh_star")
     as_of = resolve_as_of(spark)
-    table = ingest.staging_table(spark, f"{run}/staging_jobs", read_table(spark, folder, "staging_jobs"))
-    return refresh.refresh_star(table, ingest.clean_batches(_raw(spark, folder), as_of), f"{run}/warehouse", as_of)
+    table = ingest.staging_table(spark, f"{run}", read_table(spark, folder, "staging_jobs"))
+    return refresh.refresh_star(table, ingest.clean_batches(_raw(spark, folder), as_of), as_of)
 
 
 def posting_versions(spark: SparkSession, folder: str) -> DataFrame:

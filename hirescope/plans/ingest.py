@@ -1,8 +1,8 @@
 """Ingest plans: pages to raw snapshots, raw batches to the staging table.
 
-Every plan writes what it produces (snapshots, a new staging version), so a
-later stage reads materialised files rather than recomputing the lineage of
-an earlier one, and a failure leaves the previous staging version current.
+Every plan writes what it produces (snapshots, new parts of the staging table),
+so a later stage reads materialised files rather than recomputing the lineage of
+an earlier one, and a failure leaves the previous release current.
 """
 
 from __future__ import annotations
@@ -10,23 +10,26 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirescope import schemas
 from hirescope.operators.cleaning import transform_postings
-from hirescope.operators.merge import merge_into_staging, rekey_staging
+from hirescope.operators.components import checkpointed
+from hirescope.operators.merge import latest_per_hash, merge_latest, rekey_staging, touched_days
 from hirescope.sources import pages as page_source
+from hirescope.sources.releases import Releases, Table
 from hirescope.sources.snapshots import DAY_COLUMN, read_snapshot, write_snapshot
-from hirescope.sources.versioned import VersionedTable
 
 EXTRACTED = T.StructType(schemas.CARD.fields + [T.StructField(DAY_COLUMN, T.DateType(), True)])
 CLEAN_SNAPSHOT = T.StructType(schemas.CLEAN_POSTING.fields
                               + [T.StructField(DAY_COLUMN, T.DateType(), True)])
 
 
-def staging_table(spark: SparkSession, base: str, initial: DataFrame | None = None) -> VersionedTable:
-    """The versioned staging table at ``base``, starting from ``initial`` if it has no version."""
-    return VersionedTable(spark, base, schemas.STAGING, initial)
+def staging_table(spark: SparkSession, folder: str, initial: DataFrame | None = None) -> Table:
+    """The staging table of the releases in ``folder``, by the week of posting, starting from ``initial`` if it was never released."""
+    week = F.date_trunc("week", "posted_date").cast("date")
+    return Table(Releases(spark, folder), "staging_jobs", schemas.STAGING, week, initial)
 
 
 def clean_batches(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -34,15 +37,25 @@ def clean_batches(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     return transform_postings(raw, as_of.date().isoformat(), keep=(DAY_COLUMN,))
 
 
-def upsert(table: VersionedTable, clean: DataFrame, epoch: int | None = None,
-           days=None) -> DataFrame:
-    """Merge clean daily batches (in day order) into the table as a new version.
+def merged_parts(table: Table, clean: DataFrame) -> dict[str, str]:
+    """Merge clean daily batches, in day order, and write the result without making it current; return all parts of the table.
 
-    ``days`` are recorded as applied with the new version (see
-    ``VersionedTable.write``).
+    Only the weeks of posting that the batches touch are read and written; others keep their files.
     """
-    merged = merge_into_staging(table.read(), clean, DAY_COLUMN)
-    return table.write(merged, epoch, days)
+    parts = table.parts()
+    latest = latest_per_hash(clean, DAY_COLUMN).transform(checkpointed)
+    if not parts:
+        return table.write(merge_latest(table.read(), latest))
+    weeks = [week for (week,) in touched_days(table.open(parts), latest).select(table.part()).distinct().collect()]
+    touched = table.open({week: parts[week] for week in weeks if week in parts})
+    return parts | table.write(merge_latest(touched, latest))
+
+
+def upsert(table: Table, clean: DataFrame, epoch: int | None = None, days=()) -> DataFrame:
+    """Merge clean daily batches into the table and release it; ``epoch`` and ``days`` are recorded with the release."""
+    parts = merged_parts(table, clean)
+    table.releases.publish({table.name: parts}, epoch, days)
+    return table.open(parts)
 
 
 def extract_postings(spark: SparkSession, pages: DataFrame, raw_snapshot_path: str) -> DataFrame:
@@ -56,7 +69,7 @@ def save_clean_snapshot(spark: SparkSession, clean: DataFrame, path: str) -> Dat
     return read_snapshot(spark, path, CLEAN_SNAPSHOT)
 
 
-def ingest_pages(spark: SparkSession, pages: DataFrame, table: VersionedTable, run_folder: str,
+def ingest_pages(spark: SparkSession, pages: DataFrame, table: Table, run_folder: str,
                  as_of: dt.datetime) -> DataFrame:
     """Extract, snapshot, clean, snapshot and upsert stored pages; return the new staging."""
     raw = extract_postings(spark, pages, f"{run_folder}/raw")
@@ -65,15 +78,15 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, table: VersionedTable, r
     return upsert(table, clean)
 
 
-def rebuild_staging(spark: SparkSession, raw_snapshots: DataFrame, table: VersionedTable,
+def rebuild_staging(spark: SparkSession, raw_snapshots: DataFrame, table: Table,
                     as_of: dt.datetime) -> DataFrame:
     """Replay every raw snapshot in day order into ``table`` (normally empty)."""
     return upsert(table, clean_batches(raw_snapshots, as_of))
 
 
-def rehash_staging(table: VersionedTable) -> DataFrame:
-    """Move the staging table to today's content keys, as a new version."""
-    return table.write(rekey_staging(table.read()))
+def rehash_staging(table: Table) -> DataFrame:
+    """Move the staging table to today's content keys."""
+    return table.replace(rekey_staging(table.read()))
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:

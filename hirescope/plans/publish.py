@@ -10,41 +10,38 @@ from pyspark.sql import functions as F
 
 from hirescope.operators.quality import quality_report
 from hirescope.plans.warehouse import Warehouse
-from hirescope.sources.versioned import VersionedTable
+from hirescope.sources.releases import WHOLE, Releases, Table
 
 # Independent table writes are submitted as concurrent Spark jobs.
 WRITE_THREADS = 8
 
 
-def published_table(wh: Warehouse, out_folder: str, name: str) -> VersionedTable:
-    """The published table ``name`` under ``out_folder``, read at its current version."""
-    return VersionedTable(wh.spark, f"{out_folder}/{name}", wh.relation(name).schema)
+def warehouse_table(wh: Warehouse, releases: Releases, name: str) -> Table:
+    """The table ``name`` of a warehouse's releases."""
+    return Table(releases, name, wh.relation(name).schema)
 
 
-def publish_warehouse(wh: Warehouse, out_folder: str) -> DataFrame:
-    """Rewrite the 11 warehouse tables under ``out_folder``; return their row counts.
+def publish_warehouse(wh: Warehouse, releases: Releases, also: dict[str, dict[str, str]] | None = None) -> DataFrame:
+    """Rewrite the 11 warehouse tables and release them together; return their row counts.
 
     ``jobs`` is written once so the eleven writes share it instead of
-    each re-reading and re-deduplicating staging. Each table is a versioned
-    table: the rewrite goes to a new folder and becomes current only once it
-    is complete, so readers of ``out_folder`` never see a half-written table.
-    The six views are registered as temporary views of the session, and so is
-    each table, by its plain name, once its new version is complete.
+    each re-reading and re-deduplicating staging. ``also`` names written parts
+    of other tables that belong to the same release, such as the staging table
+    that the warehouse is built from. The tables are then opened by their plain
+    names in the current database, by any session of its catalog. The six views
+    depend on this build and are registered for its session.
     """
-    spark = wh.spark
     for view in Warehouse.VIEWS:
         wh.relation(view).createOrReplaceTempView(view)
     wh.materialize_jobs()
-
-    def write(name: str) -> DataFrame:
-        written = published_table(wh, out_folder, name).write(wh.relation(name))
-        written.createOrReplaceTempView(name)
-        return written
-
+    tables = {name: warehouse_table(wh, releases, name) for name in Warehouse.PUBLISHED_TABLES}
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        written = dict(zip(Warehouse.PUBLISHED_TABLES, pool.map(write, Warehouse.PUBLISHED_TABLES)))
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(n).alias("table_name"), "row_count") for n, df in written.items()]
+        written = dict(zip(tables, pool.map(lambda name: tables[name].write(wh.relation(name)), tables)))
+    releases.publish({**(also or {}), **written})
+    for name, table in tables.items():
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{table.folder}/{written[name][WHOLE]}`")
+    counts = [table.open(written[name]).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name, table in tables.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -61,17 +58,10 @@ def catalog(spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.unionByName, map(described, Warehouse.PUBLISHED_TABLES))
 
 
-def published_relations(wh: Warehouse, out_folder: str) -> dict[str, DataFrame]:
-    """Relations for the checks: published tables read back, views from the build."""
-    rel = wh.relations()
-    for name in Warehouse.PUBLISHED_TABLES:
-        rel[name] = published_table(wh, out_folder, name).read()
-    return rel
-
-
-def check_published(wh: Warehouse, out_folder: str, report_path: str) -> DataFrame:
-    """Run every declared check over a published build and save the report."""
-    return save_report(quality_report(published_relations(wh, out_folder)), report_path)
+def check_published(wh: Warehouse, releases: Releases, report_path: str) -> DataFrame:
+    """Run every declared check over the published tables and the build's views, and save the report."""
+    published = {name: warehouse_table(wh, releases, name).read() for name in Warehouse.PUBLISHED_TABLES}
+    return save_report(quality_report(wh.relations() | published), report_path)
 
 
 def save_report(report: DataFrame, report_path: str) -> DataFrame:

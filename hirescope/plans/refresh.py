@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.operators.merge import merge_into_staging
-from hirescope.plans.publish import published_table
+from hirescope.plans.ingest import merged_parts
+from hirescope.plans.publish import warehouse_table
 from hirescope.plans.warehouse import Warehouse
-from hirescope.sources.versioned import VersionedTable
+from hirescope.sources.releases import Table
 
 STAR_KEYS = {
     "dim_company": "company_key", "dim_location": "location_key", "dim_skill": "skill_key",
@@ -29,30 +29,28 @@ def changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
         F.count_if(~new).alias("deleted"), F.count_if(new).alias("rows_after"))
 
 
-def refresh_star(staging: VersionedTable, clean: DataFrame, out_folder: str, as_of: dt.datetime) -> DataFrame:
-    """Merge clean batches into staging and renew the star schema under ``out_folder``; return each table's changes.
+def refresh_star(staging: Table, clean: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Merge clean batches into staging and renew the star schema released with it; return each table's changes.
 
     Tables that were never published are first published as staging stands.
-    The merged staging table and the five tables are all written before any of
-    them becomes current, so readers keep the previous ones until then, and a
-    run that fails on the way leaves those in place.
+    Staging and the five tables then change in one release, so readers never
+    see new ones beside old ones, and a run that fails on the way leaves all
+    old ones in place.
     """
-    spark = staging.spark
+    spark, releases = staging.releases.spark, staging.releases
     earlier = Warehouse(spark, staging.read(), as_of)
-    tables = {name: published_table(earlier, out_folder, name) for name in STAR_KEYS}
-    missing = [name for name, table in tables.items() if table.current_entry() is None]
+    tables = {name: warehouse_table(earlier, releases, name) for name in STAR_KEYS}
+    missing = [name for name, table in tables.items() if not table.parts()]
     if missing:
         earlier.materialize_jobs()
-    for name in missing:
-        tables[name].write(earlier.relation(name))
+        releases.publish({name: tables[name].write(earlier.relation(name)) for name in missing})
 
-    merged = staging.prepare(merge_into_staging(staging.read(), clean))
-    later = Warehouse(spark, staging.read_prepared(merged), as_of)
+    merged = merged_parts(staging, clean)
+    later = Warehouse(spark, staging.open(merged), as_of)
     later.materialize_jobs()
     before = {name: table.read() for name, table in tables.items()}
-    prepared = {name: table.prepare(later.relation(name)) for name, table in tables.items()}
-    staging.switch(merged)
-    after = {name: table.switch(prepared[name]) for name, table in tables.items()}
+    written = {name: table.write(later.relation(name)) for name, table in tables.items()}
+    releases.publish({staging.name: merged, **written})
     return reduce(DataFrame.unionByName, (
-        changes(before[name], after[name], key).select(F.lit(name).alias("table_name"), "rows_before", "inserted", "updated", "deleted", "rows_after")
+        changes(before[name], tables[name].open(written[name]), key).select(F.lit(name).alias("table_name"), "rows_before", "inserted", "updated", "deleted", "rows_after")
         for name, key in STAR_KEYS.items()))

@@ -1 +1 @@
-"""Readers and writers: parquet tables, listing pages, JSON snapshots, versioned tables."""
+"""Readers and writers: parquet tables, listing pages, JSON snapshots, releases of tables."""

@@ -1,18 +1,16 @@
 """Incremental ingest of daily raw snapshots with Structured Streaming.
 
-The snapshot folder is read as a file stream with the explicit raw schema;
-the stream's checkpoint records which files were processed, so a restarted
-run picks up exactly the files not yet seen. Each micro-batch is cleaned and
-merged into the versioned staging table in day order. The micro-batch id is
-stored with the staging version it produced: when a batch is replayed after
-a stop between the staging switch and the stream's own commit, the stored
-id shows it was already applied and it is skipped, so no day is applied
-twice. The days a batch applied are recorded in the same log row as the
-staging version. A file that joins others of a day already applied makes that
-day be read whole and merged again, followed by the applied days after it, so
-that later days still win. A day of which every file was written again since
-it was applied is skipped. No watermark is used: late rows are kept, as the
-merge absorbs them.
+The snapshot folder is read as a file stream with the explicit raw schema; the
+stream's checkpoint records which files were processed, so a restarted run
+picks up exactly the files not yet seen. A day can be stored in several files
+that arrive apart, and can be written again later. So every day with a new file
+is read whole and merged, followed by the days after it that were merged
+before, which thereby still win. Merging a day again changes nothing by itself.
+
+The merged days and the micro-batch's number are stored with the release that
+the batch made. A batch that is replayed, after a stop between the release and
+the stream's own commit, is known by its number and skipped. No watermark is
+used: late rows are kept, as the merge absorbs them.
 """
 
 from __future__ import annotations
@@ -24,20 +22,11 @@ from pyspark.sql import functions as F
 
 from hirescope import schemas
 from hirescope.plans.ingest import clean_batches, upsert
+from hirescope.sources.releases import Table
 from hirescope.sources.snapshots import DAY_COLUMN, read_snapshot
-from hirescope.sources.versioned import VersionedTable
 
 
-def _joined_by_files(spark: SparkSession, snapshot_path: str, applied: dict[dt.date, float], days: set[dt.date]) -> set[dt.date]:
-    """Those of the applied ``days`` that still have a file from before they were applied."""
-    if not days:
-        return set()
-    files = read_snapshot(spark, snapshot_path, schemas.RAW_POSTING).where(F.col(DAY_COLUMN).isin(list(days)))
-    oldest = files.groupBy(DAY_COLUMN).agg(F.min(F.col("_metadata.file_modification_time")).cast("double"))
-    return {day for day, written in oldest.collect() if written <= applied[day]}
-
-
-def incremental_ingest(spark: SparkSession, snapshot_path: str, table: VersionedTable,
+def incremental_ingest(spark: SparkSession, snapshot_path: str, table: Table,
                        checkpoint_path: str, as_of: dt.datetime,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every snapshot file not yet seen, then stop; return the staging table."""
@@ -47,20 +36,14 @@ def incremental_ingest(spark: SparkSession, snapshot_path: str, table: Versioned
     stream = reader.json(snapshot_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = table.committed_epoch()
-        if done is not None and batch_id <= done:
+        last = table.releases.latest()
+        if last is not None and last.epoch is not None and batch_id <= last.epoch:
             return
-        # The stream only tells which days have new files. A day can be stored
-        # in several files, which may come in different batches, so each such
-        # day is read whole from its folder.
-        arrived = {r[0] for r in batch.select(DAY_COLUMN).dropna().distinct().collect()}
-        first = table.log().select(F.explode("days").alias("day"), "written_at").groupBy("day").agg(F.min("written_at"))
-        applied = {day: dt.datetime.fromisoformat(at).timestamp() for day, at in first.collect()}
-        days = (arrived - applied.keys()) | _joined_by_files(spark, snapshot_path, applied, arrived & applied.keys())
-        if days:
-            days = sorted(days | {day for day in applied if day > min(days)})
-            whole = read_snapshot(spark, snapshot_path, schemas.RAW_POSTING).where(F.col(DAY_COLUMN).isin(days))
-            upsert(table, clean_batches(whole, as_of), epoch=batch_id, days=days)
+        arrived = {day for (day,) in batch.select(DAY_COLUMN).dropna().distinct().collect()}
+        if arrived:
+            days = arrived | {day for day in (last.days if last else ()) if day > min(arrived)}
+            whole = read_snapshot(spark, snapshot_path, schemas.RAW_POSTING).where(F.col(DAY_COLUMN).isin(list(days)))
+            upsert(table, clean_batches(whole, as_of), batch_id, days)
 
     query = (stream.writeStream
              .foreachBatch(apply)

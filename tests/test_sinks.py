@@ -1,4 +1,4 @@
-"""Snapshots, versioned tables, seeding, streaming ingest and publishing."""
+"""Snapshots, releases of tables, seeding, streaming ingest and publishing."""
 
 import datetime as dt
 import uuid
@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirescope import schemas
+from hirescope.operators.merge import merge_into_staging
 from hirescope.plans import ingest
-from hirescope.plans.publish import publish_warehouse, published_table
+from hirescope.plans.publish import catalog, publish_warehouse
 from hirescope.plans.warehouse import Warehouse
 from hirescope.session import shared_folder
+from hirescope.sources.releases import Releases, Table
 from hirescope.sources.snapshots import read_snapshot, write_snapshot
 from hirescope.sources.tables import read_table
-from hirescope.sources.versioned import VersionedTable
 from hirescope.streaming.incremental import incremental_ingest
 
 AS_OF = dt.datetime(2027, 2, 1)
@@ -41,16 +42,34 @@ def test_snapshot_round_trip_and_day_replacement(spark, odd):
     assert bag(again.filter(F.col("snapshot_date") != day)) == bag(raw.filter(F.col("snapshot_date") != day))
 
 
-def test_versioned_table_switches_only_after_success(spark):
-    table = VersionedTable(spark, fresh(spark, "versions"), schemas.SKILL_SEED)
-    assert table.read().count() == 0
-    table.write(spark.createDataFrame([("sql", "Database")], schemas.SKILL_SEED))
-    bad = spark.createDataFrame([("x", "y")], schemas.SKILL_SEED).select(
-        F.col("skill_name"), F.raise_error(F.lit("made-up failure for the test")).cast("string")
-        .alias("skill_category"))
+def test_tables_of_a_release_change_together(spark):
+    releases = Releases(spark, fresh(spark, "releases"))
+    one, two = (Table(releases, name, schemas.SKILL_SEED, by) for name, by in (("one", None), ("two", F.col("skill_category"))))
+    assert one.read().count() == two.read().count() == 0
+    row = lambda *values: spark.createDataFrame([values], schemas.SKILL_SEED)
+    releases.publish({"one": one.write(row("sql", "Database")), "two": two.write(row("sql", None).union(row("java", "Language")))})
+    written = one.write(row("new", "Database"))
     with pytest.raises(Exception):
-        table.write(bad)
-    assert [tuple(r) for r in table.read().collect()] == [("sql", "Database")]
+        two.write(row("x", "y").withColumn("skill_name", F.raise_error(F.lit("made-up failure for the test")).cast("string")))
+    assert bag(one.read()) == [("sql", "Database")]  # written, but not released
+    assert bag(two.read()) == [("java", "Language"), ("sql", "\x00")]
+    releases.publish({"one": written})
+    assert (bag(one.read()), two.read().count(), releases.latest().release) == ([("new", "Database")], 2, 2)
+
+
+def test_merge_rewrites_touched_weeks_only(spark, sf0001):
+    staging, raw = (read_table(spark, sf0001, name) for name in ("staging_jobs", "raw_postings"))
+    table = ingest.staging_table(spark, fresh(spark, "parts"))
+    table.replace(staging)
+    before = table.parts()
+    day = raw.agg(F.max("snapshot_date")).first()[0]
+    batch = ingest.clean_batches(raw.where(F.col("snapshot_date") == day), AS_OF)
+    merged = ingest.upsert(table, batch)
+    assert bag(merged) == bag(merge_into_staging(staging, batch))
+    after = table.parts()
+    changed = {r[0] for r in merged.join(batch, "job_hash", "left_semi").select(table.part()).distinct().collect()}
+    assert {part for part in after if after[part] != before.get(part)} == changed
+    assert 0 < len(changed) < len(before) / 2
 
 
 def test_seed_if_absent_keeps_existing_rows(spark, sf0001):
@@ -86,27 +105,38 @@ def test_streaming_ingest_equals_batch_merge_and_resumes(spark, sf0001):
     table = ingest.staging_table(spark, f"{base}/staging", staging)
     rerun = incremental_ingest(spark, f"{base}/raw", table, f"{base}/_stream", AS_OF)
     assert bag(rerun) == bag(expected)
-    # A day already applied whose files are written again is not applied twice.
+    # A day is written again with other pay texts: they count, but for postings that later days list, too.
     again = raw.filter(F.col("snapshot_date") == first[0]).withColumn("salary", F.lit("1-2"))
     write_snapshot(again, f"{base}/raw")
-    table = ingest.staging_table(spark, f"{base}/staging", staging)
     rewritten = incremental_ingest(spark, f"{base}/raw", table, f"{base}/_stream", AS_OF)
-    assert bag(rewritten) == bag(expected)
-    assert {d for (d,) in table.applied_days().collect()} == set(days)
+    expected = ingest.upsert(batch_table, ingest.clean_batches(again.unionByName(raw.filter(F.col("snapshot_date") > first[0])), AS_OF))
+    assert bag(rewritten) == bag(expected) != bag(rerun)
+    assert table.releases.latest().days == days
+
+
+def test_day_written_half_and_then_whole_is_complete(spark, sf0001):
+    raw = read_table(spark, sf0001, "raw_postings")
+    base = fresh(spark, "half")
+    table = ingest.staging_table(spark, f"{base}/staging")
+    for part in (raw.where(F.crc32("job_title") % 2 == 0), raw):
+        write_snapshot(part, f"{base}/raw")
+        rows = incremental_ingest(spark, f"{base}/raw", table, f"{base}/_stream", AS_OF)
+    assert bag(rows) == bag(ingest.upsert(ingest.staging_table(spark, f"{base}/whole"), ingest.clean_batches(raw, AS_OF)))
 
 
 def test_publish_rewrites_identical_tables(spark, sf0001):
     wh = Warehouse.from_folder(spark, sf0001, AS_OF)
-    out = fresh(spark, "wh")
-    counts = {r.table_name: r.row_count for r in publish_warehouse(wh, out).collect()}
+    releases = Releases(spark, fresh(spark, "wh"))
+    counts = {r.table_name: r.row_count for r in publish_warehouse(wh, releases).collect()}
     assert set(counts) == set(Warehouse.PUBLISHED_TABLES)
     assert counts["fact_jobs"] == read_table(spark, sf0001, "staging_jobs").count()
-    mart = published_table(wh, out, "mart_skill_trends")
-    first = bag(mart.read())
-    publish_warehouse(Warehouse.from_folder(spark, sf0001, AS_OF), out)
-    # The rerun is a new version, identical to the first.
-    assert mart.current_entry().version == 2
-    assert bag(mart.read()) == first
+    # Another session opens the tables by name.
+    other = spark.newSession()
+    assert {r.table_name: r.row_count for r in catalog(other).collect()} == counts
+    first = bag(other.table("mart_skill_trends"))
+    publish_warehouse(Warehouse.from_folder(spark, sf0001, AS_OF), releases)
+    assert releases.latest().release == 2
+    assert bag(other.table("mart_skill_trends")) == first
 
 
 def test_ensure_tables_creates_only_missing(spark, sf0001):

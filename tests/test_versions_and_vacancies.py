@@ -66,7 +66,7 @@ def test_refresh_reports_changes_once(spark):
     clean = batches(spark, raw_row(3), raw_row(3, company="Other"))
 
     def report():
-        changed = refresh_star(table, clean, f"{run}/warehouse", resolve_as_of(spark))
+        changed = refresh_star(table, clean, resolve_as_of(spark))
         return {r.table_name: (r.rows_before, r.inserted, r.updated, r.deleted, r.rows_after) for r in changed.collect()}
 
     first = report()
