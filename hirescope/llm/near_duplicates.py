@@ -7,17 +7,18 @@ often enough are confirmed on their full shingle sets.
 
 Documents with equal sets form a class, of which one represents the others.
 In a posting list each representative is first compared with the list's
-smallest one only, which joins groups of many copies in linear work. In lists
-that still hold several components, the signatures of different components'
-members are then compared in blocks. So no link between two components is
-missed, and no list's pairs are all produced.
+smallest one only, which joins groups of many copies in linear work. Lists that
+still hold several components are searched for links between them. The long
+ones, under values that many unlike texts share, are first split by a second
+value: texts that agree often enough have another one in common. The signatures
+of different components' members are then compared in blocks.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.llm import text as t
@@ -28,8 +29,6 @@ COORDINATES = 32
 #: similarity 0.8 agrees on fewer with a probability of about 2 in 100,000.
 LEAST_MATCHES = 16
 BLOCK_ROWS = 1024
-#: Ids whose texts are wanted are sent to all executors up to this many, and joined beyond.
-SENT_IDS = 500_000
 
 _WORDS = t.word_bytes(letters_and_digits=False)
 _SHINGLE_BYTES = 5
@@ -103,19 +102,25 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(both) - common)
 
 
-def _postings(classes: DataFrame) -> DataFrame:
-    """``list`` and ``id``: each class under its rarest coordinate values.
-
-    Values that no other class has are the rarest; they leave no one to meet.
-    Of a class's remaining values, all but LEAST_MATCHES - 1 are posted, so
-    two classes that agree on LEAST_MATCHES have a list in common.
-    """
+def _shared_values(classes: DataFrame) -> DataFrame:
+    """``id`` and ``lists``: the coordinate values that each class shares with others, rarest first."""
     values = classes.select("id", F.posexplode("signature").alias("coordinate", "value"))
     values = values.select("id", (F.col("value").cast("bigint") * COORDINATES + F.col("coordinate")).alias("list"))
     shared = values.groupBy("list").agg(F.count("*").alias("size")).where("size > 1")
     ranked = values.join(shared, "list").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "list"))).alias("lists"))
-    kept = F.slice("lists", F.lit(1), F.size("lists") - (LEAST_MATCHES - 1))
-    return ranked.where(F.size("lists") >= LEAST_MATCHES).select("id", F.explode(kept).alias("one")).select("one.list", "id")
+    return ranked.where(F.size("lists") >= LEAST_MATCHES).select("id", F.col("lists.list").alias("lists"))
+
+
+def _rarest(lists: Column, matches: int) -> Column:
+    """As many of the rarest values as two classes need to have one in common if they agree on ``matches`` of all."""
+    return F.slice(lists, F.lit(1), F.greatest(F.size(lists) - (matches - 1), F.lit(0)))
+
+
+def _split(placed: DataFrame, values: DataFrame) -> DataFrame:
+    """Rows of long lists (list, id, component), each under its list's value and one of its rarest others."""
+    others = placed.join(values, "id").withColumn("others", F.array_remove("lists", F.col("list")))
+    pairs = others.select("list", "id", "component", F.explode(_rarest(F.col("others"), LEAST_MATCHES - 1)).alias("second"))
+    return pairs.select(F.xxhash64(F.least("list", "second"), F.greatest("list", "second")).alias("list"), "id", "component").distinct()
 
 
 def _may_be_similar(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
@@ -140,9 +145,7 @@ def _candidates(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame
 
 def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """``id`` and packed shingle set of the documents with these ids."""
-    ids = ids.distinct().transform(checkpointed)
-    few = ids.limit(SENT_IDS + 1).count() <= SENT_IDS
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(ids) if few else ids, "id", "left_semi")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids.distinct(), "id", "left_semi")
     return t.with_columns(texts, "shingles binary", lambda batch: [_packed_sets(batch.column("text"), width)], without=("text",)).transform(checkpointed)
 
 
@@ -180,18 +183,25 @@ def _joining(sets: list[bytes], components: np.ndarray, percent: int) -> list[tu
     return found
 
 
-def _remaining_links(postings: DataFrame, components: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _several(placed: DataFrame) -> DataFrame:
+    """``list`` and ``size`` of the lists that hold several components; of those with the same members, one."""
+    lists = placed.groupBy("list").agg(
+        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
+    return lists.where("low != high").groupBy("size", "low", "high", "members").agg(F.min("list").alias("list")).select("list", "size")
+
+
+def _remaining_links(postings: DataFrame, values: DataFrame, components: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that join different components within a posting list.
 
     First the signatures of a list's blocks are compared; then the full sets,
     in the same blocks, of those classes alone that may have a link.
     """
     placed = postings.join(components, "id", "left").select("list", "id", F.coalesce("component", "id").alias("component"))
-    lists = placed.groupBy("list").agg(
-        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
-        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
-    # Lists with the same members need to be compared once.
-    lists = lists.where("low != high").groupBy("size", "low", "high", "members").agg(F.min("list").alias("list"))
+    placed = placed.join(_several(placed), "list").transform(checkpointed)
+    long = F.col("size") > BLOCK_ROWS
+    placed = placed.where(~long).drop("size").union(_split(placed.where(long).drop("size"), values)).transform(checkpointed)
+    lists = _several(placed)
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     rows = placed.join(lists.select("list", blocks.alias("blocks")), "list")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
@@ -240,12 +250,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = linkable.groupBy("n_shingles", "digest_1", "digest_2").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
     classes = classes.transform(checkpointed)
-    postings = _postings(classes).transform(checkpointed)
+    values = _shared_values(classes).transform(checkpointed)
+    postings = values.select("id", F.explode(_rarest(F.col("lists"), LEAST_MATCHES)).alias("list"))
     smallest = postings.groupBy("list").agg(F.min("id").alias("b"))
     pairs = postings.join(smallest, "list").where("id != b").select(F.col("id").alias("a"), "b").distinct()
     links = _confirmed(_candidates(pairs, classes, percent).transform(checkpointed), docs, width, percent)
     components = connected_components(links)
-    missed = _remaining_links(postings, components, classes, docs, width, percent)
+    missed = _remaining_links(postings, values, components, classes, docs, width, percent)
     if not missed.isEmpty():
         components = connected_components(links.union(missed))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20  # text handled at once; a longer document is handled alone
+SLICE_BYTES = 1 << 19  # text handled at once; a longer document is handled alone, but hashed in pieces of this size
 
 #: Separators of whitespace-delimited words: tab to carriage return, and space.
 SPACES = (9, 10, 11, 12, 13, 32)
@@ -64,11 +64,15 @@ def word_bytes(*, letters_and_digits: bool) -> np.ndarray:
 
 
 def _power_table(base: int, size: int) -> np.ndarray:
-    if base not in _powers or len(_powers[base]) < size:
-        steps = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
+    if base not in _powers:
+        steps = np.full(SLICE_BYTES + 1, base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[base]
+    if size <= len(_powers[base]):
+        return _powers[base]
+    steps = np.full(size, base, np.uint64)  # for a single word of this length, and not kept
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -86,22 +90,33 @@ def words(flat: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np
     Words that differ only in the case of A-Z have the same hash. ``inside``
     says which bytes belong to words; no word crosses a document's end.
     """
-    if not len(flat):
-        none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none, none, np.zeros(len(offsets), np.int64)
+    found, start = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    while start < len(flat):
+        stop = min(start + SLICE_BYTES, len(flat))
+        while stop < len(flat) and inside[flat[stop]]:  # to the end of the word
+            more = np.flatnonzero(~inside[flat[stop : stop + SLICE_BYTES]])
+            stop = stop + int(more[0]) if len(more) else min(stop + SLICE_BYTES, len(flat))
+        ends = offsets[(offsets > start) & (offsets < stop)] - start
+        hashes, first, last = _piece(flat[start:stop], ends, inside)
+        found.append((hashes, first + start, last + start))
+        start = stop
+    hashes, starts, ends = (np.concatenate(part) for part in zip(*found))
+    return hashes, starts, ends, np.searchsorted(starts, offsets)
+
+
+def _piece(flat: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of words, none of which crosses ``bounds``."""
     member = inside[flat]
     first = member.copy()
     first[1:] &= ~member[:-1]
     last = member.copy()
     last[:-1] &= ~member[1:]
-    bounds = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(flat))]
     first[bounds] = member[bounds]
     last[bounds - 1] = member[bounds - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.zeros(len(flat) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[flat] * _power_table(_BASE, len(flat))[: len(flat)], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(flat))[starts])
-    return hashes, starts, ends, np.searchsorted(starts, offsets)
+    return mixed((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(flat))[starts]), starts, ends
 
 
 def per_document(reduce: np.ufunc, values: np.ndarray, offsets: np.ndarray, empty: float = 0) -> np.ndarray:
