@@ -28,7 +28,7 @@ COORDINATES = 32
 #: Coordinates on which a pair has to agree to be confirmed. A pair of
 #: similarity 0.8 agrees on fewer with a probability of about 2 in 100,000.
 LEAST_MATCHES = 16
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 4096
 
 _WORDS = t.word_bytes(letters_and_digits=False)
 _SHINGLE_BYTES = 5
