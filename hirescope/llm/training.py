@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,3 +68,10 @@ class Logistic:
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self._design(features) @ self.weights, -30, 30)))
+
+    def chance(self, features: list[Column]) -> Column:
+        """``predict`` as a column, from columns of the features."""
+        total = F.lit(float(self.weights[0]))
+        for column, mean, scale, weight in zip(features, self.mean, self.scale, self.weights[1:]):
+            total += F.greatest(F.least((column - float(mean)) / float(scale), F.lit(8.0)), F.lit(-8.0)) * float(weight)
+        return 1 / (1 + F.exp(-total))
