@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from hirescope.llm import text as t
 
 #: How the rank files' vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of whitespace (Unicode's White_Space) that are too long for the pattern's look-ahead.
+LONG_BLANK = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 RULES = ("start", "end", "share")
 
@@ -29,6 +32,27 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+class Encoder:
+    """A vocabulary whose tokens of a text are the usual ones, however long its runs of whitespace.
+
+    The pattern makes one piece of such a run, but leaves its last character to
+    the text that follows. Long runs are cut there and encoded by themselves.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.text = tiktoken.Encoding("text", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.piece = tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        parts, start = [], 0
+        for blank in LONG_BLANK.finditer(text):
+            end = blank.end() - (blank.end() < len(text))
+            parts += [self.text.encode_to_numpy(text[start : blank.start()], disallowed_special=()),
+                      self.piece.encode_to_numpy(text[blank.start() : end], disallowed_special=())]
+            start = end
+        return np.concatenate([*parts, self.text.encode_to_numpy(text[start:], disallowed_special=())])
+
+
 def sections(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte of each line of each text, and each text's first line; an empty text has none."""
     breaks = np.flatnonzero(flat == 10) + 1
@@ -63,7 +87,7 @@ def count_by_section(docs: DataFrame, rank_file: str | None = None, rule: str =
         shared = spark.sparkContext.broadcast({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        encoder = Encoder(shared.value)
         sizes = np.zeros(max(shared.value.values()) + 1, np.int64)
         sizes[list(shared.value.values())] = [len(token) for token in shared.value]
         for batch in t.slices(batches):
@@ -72,7 +96,7 @@ def count_by_section(docs: DataFrame, rank_file: str | None = None, rule: str =
             tokens = np.zeros(len(starts))
             for row, text in enumerate(batch.column("text").to_pylist()):
                 if text:
-                    bounds = np.concatenate([[0], np.cumsum(sizes[encoding.encode_to_numpy(text, disallowed_special=())])])
+                    bounds = np.concatenate([[0], np.cumsum(sizes[encoder.encode(text)])])
                     edges = np.append(starts[at[row] : at[row + 1]], offsets[row + 1]) - offsets[row]
                     tokens[at[row] : at[row + 1]] = allocate(bounds, edges, rule)
             characters = np.concatenate([[0], np.cumsum((flat & 0xC0) != 0x80)])
