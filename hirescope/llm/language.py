@@ -22,7 +22,7 @@ BUCKETS = 1 << 15
 DIMENSIONS = 16
 TRAINING_ROWS = 1000  # of each language
 #: Share of learned text that may be rejected as no known language.
-REJECTED_SHARE = 0.001
+REJECTED_SHARE = 0.005
 UNKNOWN = "und"
 
 _LETTERS = np.full(256, 32, np.uint8)
@@ -117,7 +117,7 @@ def _calibrate(model: LanguageModel, column: pa.Array, labels: np.ndarray) -> No
 
     model.sharpness = min((0.5, 1, 2, 4, 8, 16), key=loss)
     best = model.probabilities(column).max(1)
-    model.least = float(min(np.quantile(best, REJECTED_SHARE), 1 / (1 + 0.5 * len(model.languages))))
+    model.least = float(np.quantile(best, REJECTED_SHARE, method="lower"))
 
 
 def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
