@@ -204,7 +204,8 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """
     found = _found(docs).transform(checkpointed)
     anew = clashes(found, key)
-    overrides = found.join(anew, ["kind", "value"]).groupBy("doc_id").agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("_attempts")).transform(checkpointed)
+    attempt_column = "_" * max(map(len, docs.columns)) + "_attempts"  # no column of the documents has this name
+    overrides = found.join(anew, ["kind", "value"]).groupBy("doc_id").agg(F.collect_set(F.struct("kind", "value", "attempt")).alias(attempt_column)).transform(checkpointed)
     small = overrides.limit(SENT_ROWS + 1).count() <= SENT_ROWS
     columns = docs.columns
     docs = docs.join(F.broadcast(overrides) if small else overrides, "doc_id", "left")
@@ -213,7 +214,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
         texts, counts = batch.column("text").to_pylist(), [0] * batch.num_rows
         hinted = pc.fill_null(pc.match_substring_regex(batch.column("text"), HINT), False)
         for row in pc.indices_nonzero(hinted).to_pylist():
-            attempts = {(x["kind"], x["value"]): x["attempt"] for x in batch.column("_attempts")[row].as_py() or ()}
+            attempts = {(x["kind"], x["value"]): x["attempt"] for x in batch.column(attempt_column)[row].as_py() or ()}
             parts, end = [], 0
             for kind, value, start, stop in entities(texts[row]):
                 new = " ".join(surrogate(key, *part, attempts.get(part, 0)) for part in components(kind, value))
