@@ -34,7 +34,8 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose documents by the target weights: their own columns with ``domain``, ``tokens`` and ``copies``, how often each is used."""
     added = ["domain", "tokens", "copies"]
     chosen = queries.mix_sources(docs).select(F.col("doc_id").alias("chosen_id"), *added).dropDuplicates(["chosen_id"])
-    return docs.drop(*added).join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id"))).drop("chosen_id")
+    joined = docs.drop(*added).alias("docs").join(chosen.alias("chosen"), F.col("docs.doc_id").eqNullSafe(F.col("chosen.chosen_id")))
+    return joined.select("docs.*", *(f"chosen.{name}" for name in added))
 
 
 STAGES = [
