@@ -3,36 +3,63 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirescope.llm import toxicity
 
-COUNTED = "expression bigint, word bigint, ordinary bigint, toxic bigint"
+COUNTED = "expression bigint, before bigint, word bigint, ordinary bigint, toxic bigint, ordinary_next bigint, toxic_next bigint"
 DOC = "doc_id bigint, text string, label int, total int, score string"
 
 
-def odds(share):
-    return math.log(share / (1 - share))
+def evidence(ratio):
+    return math.log(0.99 + 0.01 * ratio)
 
 
 def test_weights_by_hand(spark):
     counted = spark.createDataFrame([
-        (1, 1, 100, 0),  # rarer in toxic text than expected
-        (2, 2, 0, 20),   # an insult
-        (3, 3, 5, 1),    # as expected
-        (4, 2, 0, 9),    # a pair as toxic as its last word
-        (5, 3, 0, 12),   # ordinary words that insult together
-        (6, 3, 0, 1),    # one text alone
+        (1, None, 1, 8, 0, 2, 1),        # a word of ordinary text
+        (2, None, 2, 0, 5, 1, 1),        # an insult
+        (3, None, 3, 1, 1, 3, 2),        # in one context of either class
+        (4, 1, 2, 0, 4, None, None),     # a toxic pair
+        (5, 3, 3, 3, 1, None, None),     # an ordinary pair
+        (6, 1, 3, 1, 1, None, None),     # one text of either class
     ], COUNTED)
     weights = {row.expression: row.weight for row in toxicity.weigh(counted).collect()}
-    # 21 of 126 texts with a word are toxic, so the shared share is 22 / 128 = 0.171875.
-    # Word 1: 17.1875 expected, discount 3 * sqrt(100 * 0.171875 * 0.828125) + 1 = 12.31825.
-    # Word 2: 3.4375 expected, discount 3 * sqrt(20 * 0.171875 * 0.828125) + 1 = 6.06164.
-    # Pair 5: 2.0625 expected, discount 3 * sqrt(12 * 0.171875 * 0.828125) + 1 = 4.92070.
+    # Words have 9 and 6 contexts, and are of 2 kinds in either class, 3 in all; so an unseen word has a quarter of 3 / 15.
+    shared = {1: (7 + 3 / 4) / 15, 2: (4 + 3 / 4) / 15, 3: (1 + 3 / 4) / 15}
+    assert sum(shared.values()) + 3 / 4 / 15 == pytest.approx(1)
+    insult = (4 + 2 * shared[2]) / (2 * shared[2])
+    toxic_2, ordinary_3 = (4 + 2 * shared[2]) / 6, 2 * shared[3] / 9
     assert weights == pytest.approx({
-        1: odds(0.1231825) - odds(0.171875),
-        2: odds((20 - 6.06164) / 20) - odds(0.171875),
-        5: odds((12 - 4.92070) / 12) - odds(0.171875),
-    }, abs=1e-4)
+        1: evidence(2 * shared[1] / (7 + 2 * shared[1])),
+        2: evidence(insult),
+        4: evidence(insult * (3 + toxic_2) / toxic_2) - evidence(insult),
+        5: evidence(3 * ordinary_3 / (2 + 3 * ordinary_3)),
+    })
+
+
+def test_discount_is_taken_off_counts_and_given_to_the_level_below(spark):
+    # Three followers of one word, found 5, 2 and 1 times, and a fourth that never follows it.
+    rows = [(5, 0.4), (2, 0.1), (1, 0.2), (0, 0.3)]
+    found = spark.createDataFrame(rows, "count int, below double").select(
+        toxicity.kneser_ney(F.col("count"), F.lit(8), F.lit(3), F.col("below")).alias("p")).collect()
+    assert [row.p for row in found] == pytest.approx([(4 + 1.2) / 8, (1 + 0.3) / 8, 0.6 / 8, 0.9 / 8])
+    assert sum(row.p for row in found) == pytest.approx(1)
+
+
+def test_joined_weights_give_the_same_evidence_as_those_in_memory(spark, monkeypatch):
+    # The insults are made up for the test.
+    docs = spark.createDataFrame([(i, f"plain words {i % 7} " + ("you grumbok" if i % 2 else "and more"), i % 2, i, "") for i in range(60)], DOC)
+    weights = toxicity.weigh(toxicity.count(docs, docs)).localCheckpoint()
+    found = []
+    for frequent in (1 << 22, 3, 0):
+        monkeypatch.setattr(toxicity, "FREQUENT", frequent)
+        model = toxicity.ToxicityModel.of(weights)
+        assert len(model.frequent) <= frequent
+        rows = toxicity.evidence(docs, model).orderBy("key").collect()
+        found.append([x for row in rows for x in (row.words, row.pairs, row.length)])
+    assert len(found[0]) == 3 * 14 and any(found[0][1::3])
+    assert found[1] == pytest.approx(found[0], rel=1e-5) and found[2] == pytest.approx(found[0], rel=1e-5)
 
 
 def test_counts_are_texts_that_hold_words_and_pairs(spark):
@@ -40,7 +67,7 @@ def test_counts_are_texts_that_hold_words_and_pairs(spark):
     counted = toxicity.count(docs, docs).collect()
     words = sorted((row.ordinary, row.toxic) for row in counted if row.word == row.expression)
     pairs = sorted((row.ordinary, row.toxic) for row in counted if row.word != row.expression)
-    assert words == [(0, 1), (1, 1)]
+    assert words == [(0, 0), (0, 1), (1, 2)]  # by the words before them: a text's start, fool, you
     assert pairs == [(0, 1), (0, 1), (1, 1)]  # fool you, you fool, and you at the start
 
 
