@@ -42,20 +42,21 @@ def budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, f
     ``weights`` names the weights of a level's values; others weigh 1, and a weight must be positive.
     Without a ``total``, the budget is a ``share`` of all tokens.
     """
-    budget = F.lit(float(total)) if total is not None else share * F.sum("tokens").over(Window.partitionBy(F.lit(0)))
-    given = leaves.withColumn("given", budget.cast("double")).withColumn("root", F.lit(0))
+    budget = F.lit(float(total)) if total is not None else share * F.col("tokens")
+    given = leaves.agg(F.sum("tokens").alias("tokens")).select(F.lit(0).alias("root"), "tokens", budget.cast("double").alias("given"))
     for depth, level in enumerate(levels):
         parent, path = ["root", *levels[:depth]], ["root", *levels[: depth + 1]]
-        node = given.groupBy(*path).agg(F.sum(F.col("tokens") * float(epochs)).alias("supply"), F.first("given").alias("given"))
+        children = leaves.groupBy(*levels[: depth + 1]).agg(F.sum("tokens").alias("tokens"), F.sum(F.col("tokens") * float(epochs)).alias("supply"))
         weight = F.lit(1.0)
         for value, number in weights.get(level, {}).items():
             weight = F.when(F.col(level) == value, float(number)).otherwise(weight)
-        node = _shared_out(node.withColumns({"weight": weight, "name": F.col(level)}), parent)
-        matched = [F.col(f"leaf.{name}").eqNullSafe(F.col(f"node.{name}")) for name in path]
+        children = children.withColumns({"root": F.lit(0), "weight": weight, "name": F.col(level)})
+        matched = [F.col(f"child.{name}").eqNullSafe(F.col(f"parent.{name}")) for name in parent]
         condition = matched[0]
         for one in matched[1:]:
             condition = condition & one
-        given = given.alias("leaf").join(node.alias("node"), condition).select("leaf.root", *(f"leaf.{x}" for x in levels), "leaf.tokens", "node.given")
+        children = children.alias("child").join(given.alias("parent"), condition).select("child.*", "parent.given")
+        given = _shared_out(children, parent).select(*path, "tokens", "given")
     return given.drop("root")
 
 
@@ -73,17 +74,17 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     counted = docs.select("doc_id", *(column.cast("string").alias(name) for name, column in levels.items()), tokens.alias("tokens")).where("tokens > 0").transform(checkpointed)
     leaves = counted.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     plan = budgets(leaves, names, weights, total, share, epochs)
-    plan = plan.select(*(F.col(name).alias(f"leaf_{name}") for name in names), F.floor(F.col("given") / F.col("tokens") + 1e-9).cast("int").alias("full"), (F.col("given") % F.col("tokens")).alias("rest"), "tokens")
+    plan = plan.select(*(F.col(name).alias(f"leaf_{name}") for name in names), F.floor(F.col("given") / F.col("tokens") + 1e-9).cast("int").alias("full"), (F.col("given") % F.col("tokens")).alias("rest")).transform(checkpointed)
     same = F.lit(True)
     for name in names:
         same = same & F.col(name).eqNullSafe(F.col(f"leaf_{name}"))
-    placed = counted.join(plan.drop("tokens"), same).drop(*(f"leaf_{name}" for name in names))
+    placed = counted.join(plan, same).drop(*(f"leaf_{name}" for name in names))
     place = F.xxhash64("doc_id", F.col("full"), F.lit(seed))
     placed = placed.withColumns({"place": place, "part": F.pmod(F.shiftright(place, 20), F.lit(ORDER_PARTS))})
 
     parts = placed.groupBy(*names, "part").agg(F.sum("tokens").alias("tokens"))
     running = F.coalesce(F.sum("tokens").over(Window.partitionBy(*names).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = parts.select(*(F.col(name).alias(f"part_{name}") for name in names), F.col("part").alias("part_part"), running.alias("before"), F.col("tokens").alias("part_tokens"))
+    parts = parts.select(*(F.col(name).alias(f"part_{name}") for name in names), F.col("part").alias("part_part"), running.alias("before"), F.col("tokens").alias("part_tokens")).transform(checkpointed)
     same = F.col("part") == F.col("part_part")
     for name in names:
         same = same & F.col(name).eqNullSafe(F.col(f"part_{name}"))

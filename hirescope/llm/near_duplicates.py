@@ -29,6 +29,8 @@ COORDINATES = 32
 #: similarity 0.8 agrees on fewer with a probability of about 2 in 100,000.
 LEAST_MATCHES = 16
 BLOCK_ROWS = 4096
+#: Bits that tell which texts are wanted, before these are shuffled.
+ID_BITS = 1 << 24
 
 _WORDS = t.word_bytes(letters_and_digits=False)
 _SHINGLE_BYTES = 5
@@ -143,9 +145,23 @@ def _candidates(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame
     return pairs.select("a", "b", "a_class", "b_class").mapInArrow(agree, f"a {id_type}, b {id_type}")
 
 
+def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is one of ``ids``; few others are shuffled to find them.
+
+    Each id sets one of ``ID_BITS`` bits, kept as numbers of 64 bits; so what
+    every task gets has a bound that does not depend on the number of ids.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
+    place, within = F.shiftright(bit, 6), F.pmod(bit, F.lit(64)).cast("int")
+    bits = ids.select(place.alias("place"), within.alias("within")).groupBy("place").agg(F.bit_or(F.expr("shiftleft(1L, within)")).alias("bits"))
+    found = rows.withColumn("place", place).join(F.broadcast(bits), "place").where(F.getbit("bits", within) == 1)
+    # A semi join would be moved before the test of the bits.
+    return found.select(*rows.columns).join(ids.distinct(), "id")
+
+
 def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """``id`` and packed shingle set of the documents with these ids."""
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids.distinct(), "id", "left_semi")
+    texts = _among(docs.select(F.col("doc_id").alias("id"), "text"), ids)
     return t.with_columns(texts, "shingles binary", lambda batch: [_packed_sets(batch.column("text"), width)], without=("text",)).transform(checkpointed)
 
 

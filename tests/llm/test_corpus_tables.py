@@ -60,6 +60,18 @@ def test_mixture_fills_each_budget_from_whole_and_partial_epochs(spark):
     assert mixing.mix(docs.limit(0), levels, {}).count() == 0
 
 
+def test_plan_of_a_mixture_grows_by_as_much_with_every_level(spark, capsys):
+    def joins(levels):
+        leaves = spark.createDataFrame([(*"abcdef"[:levels], 10)], [*(f"level_{i}" for i in range(levels)), "tokens"])
+        mixing.budgets(leaves, leaves.columns[:-1], {}, None, 0.5, 1).explain()
+        return capsys.readouterr().out.count("Join ")
+
+    assert joins(5) - joins(4) == joins(3) - joins(2)
+    docs = spark.createDataFrame([(1, "a b", "x", "y")], "doc_id bigint, text string, lang string, source string")
+    mixing.mix(docs, {name: F.col(name) for name in ("lang", "source")}, {}).explain()
+    assert capsys.readouterr().out.count("Join ") == 4  # both halves of the documents meet their leaf and their part
+
+
 def test_archive_returns_exact_records(spark):
     html = [("<p>é</p>"), None, "", "<p>é</p>", "x" * 200_000, "<p>é</p>", "same"]
     pages = spark.createDataFrame([(10 - i, f"http://x/{i}\r\nHost: y" if i else None, text) for i, text in enumerate(html)], "page_id bigint, url string, html string")

@@ -78,3 +78,14 @@ def test_one_of_each_group_stays_with_its_columns(spark):
 
 def test_empty_table(spark):
     assert near.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_wanted_texts_are_told_before_the_shuffle(spark, capsys):
+    rows = spark.createDataFrame([(i, "text") for i in range(-500, 500)], "id bigint, text string")
+    wanted = spark.createDataFrame([(i,) for i in [*range(-500, 500, 100), 7, 7, 99999]], "id bigint")
+    found = near._among(rows, wanted)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(id") < plan.index("BroadcastHashJoin")
+    assert sorted(r.id for r in found.collect()) == sorted([*range(-500, 500, 100), 7])
+    assert near._among(rows, wanted.limit(0)).isEmpty()
